@@ -111,8 +111,7 @@ def select_registry_slice(hits: DataFrame, dimension: str, years=None,
     prefixes = KEYWORD_PREFIXES[dimension]
     app = F.col("id")
     year_text = F.substring(app, 4, 4)
-    day = F.try_to_date(F.left(F.col("tanggal_dimulai_perlindungan"), F.lit(10)),
-                        F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.left(F.col("tanggal_dimulai_perlindungan"), F.lit(10)), "yyyy-MM-dd")
     year_ok = year_text.rlike("^[0-9]{4}$") & (F.year(day) == year_text.try_cast("int"))
     if years is not None:
         year_ok = year_ok & year_text.try_cast("int").isin(list(years))

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kawasan.functions.address import extract_postal_code, suffix_queries, tail_segments
-from kawasan.functions.fuzzy import compatible_lengths, fuzzy_score, ratio_length_band
+from kawasan.functions.fuzzy import (char_keys, compatible_lengths, fuzzy_score, may_exceed,
+                                     ratio_length_band)
 from kawasan.functions.geocode import SETTLEMENT_TYPES, inside_country, to_number
 from kawasan.sources.dictionaries import (department_members, first_postal_region,
                                           institution_members)
@@ -24,6 +25,9 @@ from kawasan.sources.tables import small
 NAME_THRESHOLD = 88.0
 MAX_POSTAL_CODE = 99_999
 MAX_SEGMENT_LENGTH = 1_000_000
+MAX_KEYED_LENGTH = 400
+"""Texts longer than this skip the character bound (they are scored if their
+length is compatible), which keeps the native key building linear-ish."""
 
 
 # --- postal code tiers -------------------------------------------------------
@@ -129,9 +133,15 @@ def score_against_names(texts: DataFrame, names: DataFrame, threshold: float,
     band = ratio_length_band(threshold)
     if band is None:
         raise ValueError("name threshold below 75 does not bound the candidate pairs")
-    expanded = names.withColumn(
-        "text_len", F.explode(compatible_lengths(F.length("name"), band, MAX_SEGMENT_LENGTH)))
-    candidates = texts.join(small(expanded), "text_len").drop("text_len")
+    expanded = (names.withColumn("name_keys", char_keys(F.col("name")))
+                .withColumn("text_len", F.explode(
+                    compatible_lengths(F.length("name"), band, MAX_SEGMENT_LENGTH))))
+    keyed = texts.withColumn("text_keys", F.when(F.col("text_len") <= MAX_KEYED_LENGTH,
+                                                 char_keys(F.col("text"))))
+    joined = keyed.join(small(expanded), "text_len")
+    candidates = (joined.where(may_exceed(F.col("text"), F.col("name"), F.col("text_keys"),
+                                          F.col("name_keys"), threshold))
+                  .drop("text_len", "text_keys", "name_keys"))
     pairs = candidates.select("text", "name").distinct()
     n = partitions or int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     scored = (pairs.repartition(n, "text", "name")
