@@ -103,14 +103,14 @@ def tail_segments(address: Column, limit: int = MAX_TAIL_SEGMENTS) -> Column:
     """The last ``min(limit, n - 1)`` comma-separated segments, rightmost first,
     stripped and lower-cased.  The first segment is never used."""
     parts = F.split(address, ",")
-    take = F.least(F.lit(limit), F.size(parts) - 1)
+    take = F.least(F.lit(limit), F.coalesce(F.size(parts), F.lit(0)) - 1)
     return F.transform(F.slice(F.reverse(parts), 1, take), lambda s: F.lower(strip(s)))
 
 
 def suffix_queries(address: Column, limit: int = MAX_SUFFIX_TOKENS) -> Column:
     """Trailing token runs of length ``min(limit, n)`` down to 1, longest first."""
     words = tokens(address)
-    n = F.size(words)
+    n = F.coalesce(F.size(words), F.lit(0))
     longest = F.least(F.lit(limit), n)
     ranks = F.when(longest > 0, F.sequence(F.lit(0), longest - 1)) \
         .otherwise(F.array().cast("array<int>"))
