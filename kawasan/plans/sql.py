@@ -11,8 +11,12 @@ from kawasan.functions.address import FOREIGN_TERMS
 from kawasan.operators.records import KEYWORD_PREFIXES
 
 
+WS = "[\\s\\x0b\\x1c-\\x1f\\x85\\pZ]"
+"""White space as Python's ``str.split`` sees it, in DuckDB regex syntax."""
+
+
 def _strip(x: str) -> str:
-    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    return f"regexp_replace({x}, '^{WS}+|{WS}+$', '', 'g')"
 
 
 def _last_domestic(parties: str) -> str:
@@ -351,7 +355,7 @@ DROP_FOREIGN_ADDRESSES_SQL = f"""WITH {CHOSEN_ADDRESS_CTE},{DOMESTIC_CTE}
 SELECT dimension, hit_id, address FROM domestic"""
 
 DROP_BLANK_ADDRESSES_SQL = f"""WITH {CHOSEN_ADDRESS_CTE}
-SELECT dimension, hit_id, address FROM chosen WHERE regexp_matches(address, '[^\\s]')"""
+SELECT dimension, hit_id, address FROM chosen WHERE regexp_matches(address, '[^\\s\\x0b\\x1c-\\x1f\\x85\\pZ]')"""
 
 EXTRACT_POSTAL_CODE_SQL = f"""WITH {CHOSEN_ADDRESS_CTE}
 SELECT dimension, hit_id, nullif(regexp_extract(address, {POSTAL}, 1), '') AS postal_code
@@ -370,7 +374,7 @@ ADDRESS_SUFFIX_QUERIES_SQL = f"""WITH {CHOSEN_ADDRESS_CTE},
 words AS (
   SELECT dimension, hit_id,
     CASE WHEN {_strip('address')} = '' THEN []::VARCHAR[]
-         ELSE regexp_split_to_array({_strip('address')}, '\\s+') END AS t
+         ELSE regexp_split_to_array({_strip('address')}, '{WS}+') END AS t
   FROM chosen WHERE address IS NOT NULL),
 sized AS (SELECT *, len(t) AS n, least(5, len(t)) AS l FROM words),
 ranked AS (SELECT *, unnest(generate_series(0, l - 1)) AS r FROM sized)
