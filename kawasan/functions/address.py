@@ -76,12 +76,13 @@ def clean_address(address: Column, rewrites=None) -> Column:
 
 
 def is_foreign(address: Column, terms=None) -> Column:
-    """True when the lower-cased address contains any foreign term literally."""
-    lowered = F.lower(address)
-    hit = F.lit(False)
-    for term in (terms or FOREIGN_TERMS):
-        hit = hit | lowered.contains(term.lower())
-    return hit
+    """True when the lower-cased address contains any foreign term literally.
+
+    The terms form one alternation of quoted literals, so the test is a single
+    expression however many terms there are.
+    """
+    quoted = "|".join(r"\Q" + term.lower() + r"\E" for term in (terms or FOREIGN_TERMS))
+    return F.lower(address).rlike(f"(?:{quoted})")
 
 
 POSTAL_PATTERN = rf"(?U)[{SPACE[1:-1]},\-.(]([0-9]{{5}})(?![0-9])"
