@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kawasan import LEVELS
@@ -124,6 +124,17 @@ def resolve_registry_regions(recs: DataFrame, landed: Landed,
     return out.withColumn("outcome", outcome).select(*RESOLVED_COLUMNS)
 
 
+def resolution_coverage(resolved: DataFrame) -> DataFrame:
+    """(dimension, year, method, records, share): records each tier mapped per
+    slice, with ``method`` 'failed' for records no tier mapped.  Counts are
+    partial aggregates, so the shuffle carries one row per slice and tier."""
+    method = F.when(F.col("outcome") == "mapped", F.col("method")).otherwise(F.lit("failed"))
+    counts = (resolved.groupBy(*KEYS, method.alias("method"))
+              .agg(F.count(F.lit(1)).alias("records")))
+    total = F.sum("records").over(Window.partitionBy(*KEYS))
+    return counts.withColumn("share", F.col("records") / total)
+
+
 def resolve_publications(lines: DataFrame, landed: Landed, years=None) -> DataFrame:
     """Publication records with city, province, class and outcome."""
     recs = publications.aggregate_publication_records(lines, years)
@@ -182,11 +193,18 @@ def complexity_report(facts: DataFrame) -> DataFrame:
     return reports.analysis_report(pairs, KEYS)
 
 
-def write_report(report: DataFrame, path: str) -> None:
+def write_report(report: DataFrame, path: str, keys=KEYS) -> None:
     """Store report rows partitioned by slice, replacing only the slices written."""
     (report.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*KEYS).parquet(path))
+     .partitionBy(*keys).parquet(path))
+
+
+def store_and_read(report: DataFrame, path: str, keys=KEYS) -> DataFrame:
+    """Store a report by slice (replacing only its slices) and read it back
+    with the report's own column order."""
+    write_report(report, path, keys)
+    return report.sparkSession.read.parquet(path).select(*report.columns)
 
 
 def with_requested_slices(report: DataFrame, slices: DataFrame,

@@ -175,6 +175,13 @@ def aggregate_publication_records(spark: SparkSession, base_dir: str) -> DataFra
     return publications.aggregate_publication_records(_t(spark, base_dir, "publication_lines"))
 
 
+def quarantined_publication_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw publication lines rejected as malformed (a field count other than
+    three or four), kept whole for inspection."""
+    return publications.quarantined_lines(_t(spark, base_dir, "publication_lines")).select(
+        "line_id", "file_name", "line_no", "line")
+
+
 def select_listing_targets(spark: SparkSession, base_dir: str) -> DataFrame:
     return listings.select_listing_targets(_t(spark, base_dir, "listing_targets"),
                                            _t(spark, base_dir, "listing_pages"))
@@ -310,6 +317,14 @@ def resolve_registry_regions(spark: SparkSession, base_dir: str) -> DataFrame:
     return pipeline.resolve_registry_regions(pipeline.aggregate_registry(landed), landed)
 
 
+def resolution_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per slice and tier: how many kept registry records the tier mapped (or
+    that failed every tier) and their share of the slice."""
+    landed = _landed(spark, base_dir)
+    resolved = pipeline.resolve_registry_regions(pipeline.aggregate_registry(landed), landed)
+    return pipeline.resolution_coverage(resolved)
+
+
 # --- encoding --------------------------------------------------------------------
 
 def encode_region(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -351,16 +366,14 @@ def _facts(spark, base_dir):
 
 def count_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count reports of every landed slice, stored by slice and read back."""
-    path = _run_folder(spark, "count-report")
-    pipeline.write_report(pipeline.count_report(_facts(spark, base_dir)), path)
-    return spark.read.parquet(path)
+    return pipeline.store_and_read(pipeline.count_report(_facts(spark, base_dir)),
+                                   _run_folder(spark, "count-report"))
 
 
 def complexity_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Complexity reports of every landed slice, stored by slice and read back."""
-    path = _run_folder(spark, "complexity-report")
-    pipeline.write_report(pipeline.complexity_report(_facts(spark, base_dir)), path)
-    return spark.read.parquet(path)
+    return pipeline.store_and_read(pipeline.complexity_report(_facts(spark, base_dir)),
+                                   _run_folder(spark, "complexity-report"))
 
 
 def run_all_slices(spark: SparkSession, base_dir: str) -> DataFrame:

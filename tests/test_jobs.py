@@ -140,3 +140,28 @@ def test_refresh_stream_final_state_equals_full_run(spark, landed, tmp_path):
     got = canonical_rows([tuple(r) for r in spark.read.parquet(complexity).collect()])
     want = canonical_rows([tuple(r) for r in spark.read.parquet(full_complexity).collect()])
     assert got == want
+
+
+def test_resolution_coverage_counts_every_kept_record(spark, landed):
+    resolved = pipeline.resolve_registry_regions(pipeline.aggregate_registry(landed), landed)
+    rows = resolved.select("dimension", "year", "outcome", "method").collect()
+    want = defaultdict(int)
+    for r in rows:
+        want[(r.dimension, r.year, r.method if r.outcome == "mapped" else "failed")] += 1
+    got = pipeline.resolution_coverage(resolved).collect()
+    assert {(g.dimension, g.year, g.method): g.records for g in got} == dict(want)
+    per_slice = defaultdict(float)
+    for g in got:
+        per_slice[(g.dimension, g.year)] += g.share
+    assert all(abs(v - 1.0) < 1e-9 for v in per_slice.values())
+
+
+def test_quarantined_lines_are_those_of_other_field_counts(spark, sf_small):
+    from kawasan.plans import queries
+
+    lines = spark.read.parquet(os.path.join(sf_small, "publication_lines.parquet")).collect()
+    want = sorted(r.line_id for r in lines
+                  if r.line.strip() and len(r.line.strip().split("\t")) not in (3, 4))
+    got = sorted(r.line_id for r in queries.quarantined_publication_lines(spark, sf_small)
+                 .collect())
+    assert got == want
