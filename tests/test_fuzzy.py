@@ -55,3 +55,4 @@ def test_character_bound_holds_on_random_pairs(spark):
     for row in flags:
         if not row.keep:
             assert mean_score(row.a, row.b) <= 80.0, (row.a, row.b)
+
