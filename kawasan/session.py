@@ -45,15 +45,21 @@ def build_session(master: str | None = None, app_name: str = "kawasan",
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    The cluster's setting always wins.  Only when it is unset (a local run or a
-    test) is a fresh folder created and registered, so iterative jobs can cut
-    their lineage with ``DataFrame.checkpoint()``.
+    The cluster's setting always wins.  Only when it is unset in a local-mode
+    session (a local run or a test) is a fresh folder created and registered,
+    so iterative jobs can cut their lineage with ``DataFrame.checkpoint()``.
+    A cluster session without the setting is an error: a folder local to the
+    driver machine would not survive the loss of an executor.
     """
+    registered = spark.sparkContext.getCheckpointDir()
+    if registered:
+        return registered
     current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
     if current:
-        return current
+        spark.sparkContext.setCheckpointDir(current)
+        return spark.sparkContext.getCheckpointDir() or current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="kawasan-ckpt-")
     spark.sparkContext.setCheckpointDir(folder)
     spark.conf.set("spark.checkpoint.dir", folder)
