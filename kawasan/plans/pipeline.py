@@ -18,7 +18,7 @@ from kawasan.functions.address import clean_address
 from kawasan.operators import encode, publications, records, resolve, specialization, totals
 from kawasan.operators.filters import drop_foreign_addresses
 from kawasan.plans import reports
-from kawasan.sources import registry
+from kawasan.sources import listings, registry
 from kawasan.session import materialize
 from kawasan.sources.tables import read_table
 
@@ -135,6 +135,20 @@ def resolution_coverage(resolved: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("records") / total)
 
 
+def scraped_publication_lines(landed: Landed) -> DataFrame:
+    """Publications cut from the listed targets' landed pages, shaped as raw
+    publication lines (file name from the target's ids, fields joined by tab),
+    so they pass through the same repair and parsing as landed raw files."""
+    rows = listings.scrape_listing_publications(landed.listing_targets, landed.listing_pages)
+    fields = [F.coalesce(F.col(c), F.lit("")) for c in
+              ("title", "indexer", "quartile", "citations")]
+    return rows.select(F.lit(None).cast("bigint").alias("line_id"),
+                       listings.raw_file_name(F.col("afil_id"), F.col("dept_id"))
+                       .alias("file_name"),
+                       F.col("position").alias("line_no"),
+                       F.concat_ws("\t", *fields).alias("line"))
+
+
 def resolve_publications(lines: DataFrame, landed: Landed, years=None) -> DataFrame:
     """Publication records with city, province, class and outcome."""
     recs = publications.aggregate_publication_records(lines, years)
@@ -170,10 +184,17 @@ def _facts(weighted: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def all_facts(landed: Landed, options: ResolveOptions | None = None,
-              years=None) -> DataFrame:
-    """Facts of every slice of all three dimensions."""
+              years=None, with_listings: bool = False) -> DataFrame:
+    """Facts of every slice of all three dimensions.
+
+    With ``with_listings``, publications cut from the listed targets' landed pages
+    join the landed raw publication lines.
+    """
     resolved = resolve_registry_regions(aggregate_registry(landed), landed, options)
-    pubs = resolve_publications(landed.publication_lines, landed, years)
+    lines = landed.publication_lines.select("line_id", "file_name", "line_no", "line")
+    if with_listings and landed.listing_pages is not None and landed.listing_targets is not None:
+        lines = lines.unionByName(scraped_publication_lines(landed))
+    pubs = resolve_publications(lines, landed, years)
     facts = registry_facts(resolved, landed.encoder_nodes).unionByName(
         publication_facts(pubs, landed.encoder_nodes))
     if years is not None:
@@ -228,16 +249,18 @@ def with_requested_slices(report: DataFrame, slices: DataFrame,
 
 def run_slices(landed: Landed, count_path: str, complexity_path: str,
                slices: list[tuple[str, int]] | None = None,
-               options: ResolveOptions | None = None) -> tuple[DataFrame, DataFrame]:
+               options: ResolveOptions | None = None,
+               with_listings: bool = False) -> tuple[DataFrame, DataFrame]:
     """Compute both reports for the given slices (None: all landed slices) and
     replace exactly those slices' stored reports.
 
-    Facts are persisted once and feed both reports.  Returns the two report
+    Facts are persisted once and feed both reports.  ``with_listings`` adds the
+    publications of the listed targets' landed pages.  Returns the two report
     DataFrames as written.
     """
     spark = landed.encoder_nodes.sparkSession
     years = sorted({y for _, y in slices}) if slices else None
-    facts = all_facts(landed, options, years)
+    facts = all_facts(landed, options, years, with_listings)
     if slices:
         wanted = spark.createDataFrame(slices, "dimension string, year int")
         facts = facts.join(F.broadcast(wanted), list(KEYS), "left_semi")

@@ -188,8 +188,12 @@ def select_listing_targets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scrape_listing_publications(spark: SparkSession, base_dir: str) -> DataFrame:
-    return listings.scrape_listing_publications(_t(spark, base_dir, "listing_targets"),
+    """Rows cut from the listed targets' pages; also writes one raw publication
+    file per target (named by its ids) under a fresh run folder."""
+    rows = listings.scrape_listing_publications(_t(spark, base_dir, "listing_targets"),
                                                 _t(spark, base_dir, "listing_pages"))
+    listings.write_raw_publication_files(rows, _run_folder(spark, "raw-publications"))
+    return rows
 
 
 def map_institution(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -380,7 +384,7 @@ def run_all_slices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both reports for all landed slices; returns the stored complexity rows."""
     folder = _run_folder(spark, "reports")
     counts, complexity = os.path.join(folder, "count"), os.path.join(folder, "complexity")
-    pipeline.run_slices(_landed(spark, base_dir), counts, complexity)
+    pipeline.run_slices(_landed(spark, base_dir), counts, complexity, with_listings=True)
     return spark.read.parquet(complexity)
 
 

@@ -165,3 +165,28 @@ def test_quarantined_lines_are_those_of_other_field_counts(spark, sf_small):
     got = sorted(r.line_id for r in queries.quarantined_publication_lines(spark, sf_small)
                  .collect())
     assert got == want
+
+
+def test_scrape_writes_one_raw_file_per_target_that_round_trips(spark, landed, tmp_path):
+    from kawasan.sources import listings, stage
+
+    rows = listings.scrape_listing_publications(landed.listing_targets, landed.listing_pages)
+    folder = str(tmp_path / "raw")
+    listings.write_raw_publication_files(rows, folder)
+    written = sorted(d for d in os.listdir(folder) if d.startswith("file="))
+    want = sorted({f"file=raw_pub_{r.afil_id}" + (f"_{r.dept_id}" if r.dept_id else "") + ".csv"
+                   for r in rows.collect()})
+    assert written == want and written
+    back = stage.read_stage_tsv(spark, folder)
+    fields = ["title", "indexer", "quartile", "citations"]
+    as_text = rows.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in fields])
+    got = back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in fields])
+    assert spark_rows(got) == spark_rows(as_text)
+
+
+def test_listing_publications_join_the_end_to_end_facts(spark, landed):
+    plain = pipeline.all_facts(landed).where("dimension = 'pub'").count()
+    scraped = pipeline.scraped_publication_lines(landed)
+    with_pages = pipeline.all_facts(landed, with_listings=True).where("dimension = 'pub'").count()
+    assert scraped.count() > 0
+    assert with_pages >= plain
