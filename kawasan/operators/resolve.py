@@ -18,6 +18,7 @@ from kawasan.functions.address import extract_postal_code, suffix_queries, tail_
 from kawasan.functions.fuzzy import (char_keys, compatible_lengths, fuzzy_score,
                                      least_overlap, may_exceed, ratio_length_band)
 from kawasan.functions.geocode import SETTLEMENT_TYPES, inside_country, to_number
+from kawasan.session import materialize
 from kawasan.sources.dictionaries import (department_members, first_postal_region,
                                           institution_members)
 from kawasan.sources.tables import small
@@ -152,8 +153,9 @@ def candidate_pairs(texts: DataFrame, names: DataFrame, threshold: float) -> Dat
     band = ratio_length_band(threshold)
     if band is None:
         raise ValueError("name threshold below 75 does not bound the candidate pairs")
-    t = _keyed(texts.select("text").where(F.col("text").isNotNull()).distinct(),
-               "text", "text_keys", "text_len")
+    # Distinct texts with their keys feed four branches; compute them once.
+    t = materialize(_keyed(texts.select("text").where(F.col("text").isNotNull()).distinct(),
+                           "text", "text_keys", "text_len"))
     n = small(_keyed(names.select("name").where(F.col("name").isNotNull()).distinct(),
                      "name", "name_keys", "name_len"))
     bound = may_exceed(F.col("text"), F.col("name"), F.col("text_keys"), F.col("name_keys"),
