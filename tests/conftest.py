@@ -8,13 +8,10 @@ Tests that read those tables are skipped when it is unset.
 from __future__ import annotations
 
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-
-from kawasan.session import build_session  # noqa: E402
+from kawasan.session import build_session
 
 
 @pytest.fixture(scope="session")
