@@ -29,23 +29,22 @@ def sketch(text: Column) -> Column:
     Words are runs without white space in lower case; a text of fewer than five
     words is one shingle.  A null, empty or blank text has an empty fingerprint.
     """
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    words = F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"\s+", " ")), " ")
 
     def shingles(h: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(h) - WORDS, F.lit(0)))
         return F.transform(starts, lambda i: F.shiftrightunsigned(
             F.xxhash64(*(F.get(h, i + k) for k in range(WORDS))), 64 - HASH_BITS))
 
-    def retained(all_hashes: Column) -> Column:
-        below = F.array_sort(F.array_distinct(F.filter(all_hashes, lambda h: h < THRESHOLD)))
-        return F.when(F.size(below) >= LEAST, below) \
-            .otherwise(F.slice(F.array_sort(F.array_distinct(all_hashes)), 1, LEAST))
+    def retained(every: Column) -> Column:
+        below = F.array_sort(F.array_distinct(F.filter(every, lambda h: h < THRESHOLD)))
+        return bound(below, lambda b: F.when(F.size(b) >= LEAST, b)
+                     .otherwise(F.slice(F.array_sort(F.array_distinct(every)), 1, LEAST)))
 
-    def of(h: Column) -> Column:
-        return F.when(F.size(h) > 0, retained(bound(shingles(h), lambda s: s))).otherwise(F.array().cast("array<long>"))
-
-    return bound(hashes, of)
+    # Each step is bound to a name, so that it is computed once for each text.
+    found = bound(words, lambda w: F.when(F.get(w, F.lit(0)) != "", bound(
+        F.transform(w, lambda word: F.xxhash64(word)), lambda h: bound(shingles(h), retained))))
+    return F.coalesce(found, F.array().cast("array<long>"))
 
 
 def bound(value: Column, use) -> Column:
