@@ -23,10 +23,10 @@ from kawasan.llm.decontamination import WORD_BYTES
 from kawasan.session import materialize
 
 ORDER = 7
-DISCOUNT = 0.75
+DISCOUNT = 0.9
 # Labelled texts on which the evidence is weighed; all others are counted.
 WEIGHED = 20_000
-STRONGEST = 4
+STRONGEST = 8
 REMEMBERED_WORDS = 300_000
 # Rows of the broadcast count table (24 bytes each).  If longer sequences would
 # need more, the models look back one byte less.
