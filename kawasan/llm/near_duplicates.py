@@ -8,9 +8,10 @@ their joint shingles.  Each set is reduced to the minima of many hash functions:
    bucket.  All members are compared with the bucket's first document, so a
    large group of copies costs as many pairs as it has members.
 3. Only members that are still in different components are then compared with
-   each other.
-4. Each pair is first judged by one packed low bit per minimum: the share of
-   equal bits, corrected for chance agreement, estimates the likeness.  Pairs
+   each other.  A shingle that no other of them holds can be in no overlap, so a
+   copy with too many changes of its own is ruled out against all at once.
+4. Each pair is first judged by the four low bits of its minima: the share that
+   is equal, corrected for chance agreement, estimates the likeness.  Pairs
    near or above the threshold are confirmed on their full sets.
 """
 
@@ -33,10 +34,10 @@ BANDS, ROWS = 48, 5
 MINIMA = BANDS * ROWS
 # Sets are linked when 100 * shared shingles >= PERCENT * joint shingles.
 PERCENT = 75
-# The estimate from one bit per minimum has a standard error of at most 0.065;
-# pairs are dropped only when it lies over four such errors below the threshold
-# (0.043 there, so five of those).
-ESTIMATE_MARGIN = 0.27
+BITS = 4
+# At the threshold the estimate has a standard error of 0.03; pairs are dropped
+# only when it lies five such errors below.
+ESTIMATE_MARGIN = 0.15
 
 SCALE = (mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 SHIFT = mix(np.arange(1, MINIMA + 1, dtype=np.uint64) << np.uint64(20)).astype(np.uint32)
@@ -55,15 +56,14 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def sketch(shingles: np.ndarray) -> tuple:
-    """(set size, digest of the whole set, band keys, packed low bits)."""
+    """(set size, digest of the whole set, band keys, packed low bits of the minima)."""
     if not len(shingles):
         return 0, None, None, None
     low = minima(shingles).astype(np.uint64)
     keys = mix(low.reshape(BANDS, ROWS) @ BAND_SCALE + BAND_NUMBER)
-    bits = np.zeros(-(-MINIMA // 64) * 64, np.uint8)
-    bits[:MINIMA] = mix(low + MINIMUM_NUMBER) & np.uint64(1)
+    bits = (mix(low + MINIMUM_NUMBER) & np.uint64(15)).astype(np.uint8)
     return (len(shingles), hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(),
-            keys.view(np.int64), np.packbits(bits).view(np.int64))
+            keys.view(np.int64), (bits[::2] << 4 | bits[1::2]).view(np.int64))
 
 
 def sketches(docs: DataFrame, id: str) -> DataFrame:
@@ -76,9 +76,15 @@ def sketches(docs: DataFrame, id: str) -> DataFrame:
 
 def estimate(a: Column, b: Column) -> Column:
     """Likeness of two sets from their packed bits, corrected for chance agreement."""
-    words = range(-(-MINIMA // 64))
-    differ = sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in words), F.lit(0))
-    return 1 - 2 * differ / MINIMA
+    def differing(i: int) -> Column:
+        bits = F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+
+    equal = 1 - sum((differing(i) for i in range(MINIMA * BITS // 64)), F.lit(0)) / MINIMA
+    chance = 1 / 2**BITS
+    return (equal - chance) / (1 - chance)
 
 
 def may_link(a: str, b: str) -> Column:
@@ -88,6 +94,22 @@ def may_link(a: str, b: str) -> Column:
         estimate(F.col(f"{a}.bits"), F.col(f"{b}.bits")) >= PERCENT / 100 - ESTIMATE_MARGIN)
 
 
+def lone_shingles(texts: DataFrame) -> DataFrame:
+    """(id, lone): how many shingles of each text no other text of the table holds."""
+    found = add_from_text(texts, lambda: lambda part: ([s.view(np.int64) for s in shingle_sets(part)],),
+                          "shingles array<long>", ["id"])
+    return found.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle") \
+        .agg(F.min("id").alias("id"), F.count("*").alias("holders")).where("holders = 1") \
+        .groupBy("id").agg(F.count("*").alias("lone"))
+
+
+def may_overlap(a: str, b: str) -> Column:
+    """Whether the shingles that two sets can share are enough to link them."""
+    size_a, size_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    most = F.least(size_a - F.col(f"{a}.lone"), size_b - F.col(f"{b}.lone"))
+    return 100 * most >= PERCENT * (size_a + size_b - most)
+
+
 def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are alike enough."""
     first = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
@@ -139,10 +161,14 @@ def find_near_duplicates(docs: DataFrame, id: str = "doc_id") -> DataFrame:
     placed = crowded.join(roots.withColumnRenamed("node", "id"), "id", "left") \
         .withColumn("root", F.coalesce("root", "id"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = materialize(placed.join(mixed.select("key"), "key").join(marks, "id"))
-    x, y = apart.alias("x"), apart.where("id > center").alias("y")
-    across = x.where("id > center").join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
-                                         & (F.col("x.root") != F.col("y.root")) & may_link("x", "y")) \
+    mixed = materialize(placed.join(mixed.select("key"), "key"))
+    unsettled = mixed.select("id").distinct()
+    lone = lone_shingles(texts.join(unsettled, "id", "left_semi"))
+    marks = marks.join(unsettled, "id", "left_semi").join(lone, "id", "left").fillna(0, ["lone"])
+    apart = materialize(mixed.where("id > center").join(marks, "id"))
+    across = apart.alias("x").join(
+        apart.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
+        & (F.col("x.root") != F.col("y.root")) & may_overlap("x", "y") & may_link("x", "y")) \
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
     more = materialize(confirm(across, texts))
     if not more.isEmpty():
