@@ -388,9 +388,8 @@ def geocode_matches(addresses: DataFrame, geocode_hits: DataFrame,
         "address",
         F.when(mapped, F.col("first.postal_city")).alias("city"),
         F.when(mapped, F.col("first.postal_province")).alias("province"),
-        F.coalesce(F.when(~mapped, F.col("first.geo_city")), F.col("last.geo_city"))
-        .alias("geo_city"),
-        F.coalesce(F.when(~mapped, F.col("first.geo_province")), F.col("last.geo_province"))
+        F.when(~F.coalesce(mapped, F.lit(False)), F.coalesce("first.geo_city", "last.geo_city")).alias("geo_city"),
+        F.when(~F.coalesce(mapped, F.lit(False)), F.coalesce("first.geo_province", "last.geo_province"))
         .alias("geo_province"))
 
 

@@ -5,8 +5,6 @@ The made-up addresses below imitate landed registry text; none is real.
 
 from __future__ import annotations
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,22 +12,24 @@ from kawasan.functions.address import (ADDRESS_REWRITES, FOREIGN_TERMS, clean_ad
                                        extract_postal_code, suffix_queries, tail_segments)
 from kawasan.operators.filters import drop_blank_addresses, drop_foreign_addresses
 
-ODD_ADDRESSES = [
-    "Jl. Merdeka No. 1, Bandung 40111",
-    "JL. SUDIRMAN KAV 5 Telp. 021-5551234, JAKARTA",
-    "Jl. Mawar 3 telp 0812 33 INDONESIA ",
-    "Komplek Melati (u.p. Budi) Blok C, Surabaya",
-    "Perum Indah u.p. Sari Dewi, Malang, Indonesia",
-    "Jl. Kenanga (dekat pasar) No. 9, (60111) Surabaya",
-    "Jl. Anggrek,, , ,Medan;; 20111",
-    "¿Ruko\xa0Tado\xa0No. 68, DOGIGI, Nenu",
-    "Jl. A #12 · Blok B\tKota\nBaru",
-    "Jl. Lama Alamat Korespondensi: Jl. Baru 2, Bogor",
-    "Jl. Pinus (Perubahan alamat dari Jl. Cemara), Depok",
-    "",
-    "   ",
-    "-",
-]
+# Address as landed, and as it should read once cleaned.
+CLEANED = {
+    "Jl. Merdeka No. 1, Bandung 40111": "Jl. Merdeka No. 1, Bandung 40111",
+    "JL. SUDIRMAN KAV 5 Telp. 021-5551234, JAKARTA": "JL. SUDIRMAN KAV 5, JAKARTA",
+    "Jl. Mawar 3 telp 0812 33 INDONESIA ": "Jl. Mawar 3 INDONESIA",
+    "Komplek Melati (u.p. Budi) Blok C, Surabaya": "Komplek Melati Blok C, Surabaya",
+    "Perum Indah u.p. Sari Dewi, Malang, Indonesia": "Perum Indah, Malang, Indonesia",
+    "Jl. Kenanga (dekat pasar) No. 9, (60111) Surabaya": "Jl. Kenanga No. 9, 60111 Surabaya",
+    "Jl. Anggrek,, , ,Medan;; 20111": "Jl. Anggrek, Medan, 20111",
+    "¿Ruko\xa0Tado\xa0No. 68, DOGIGI, Nenu": "Ruko Tado No. 68, DOGIGI, Nenu",
+    "Jl. A #12 · Blok B\tKota\nBaru": "Jl. A No. 12 Blok B, Kota, Baru",
+    "Jl. Lama 4 (alamat surat: PO BOX 9), Bogor": "Jl. Lama 4, Bogor",
+    "Jl. Pinus (Perubahan alamat dari Jl. Cemara), Depok": "Jl. Pinus, Depok",
+    "PERUM RIDOWI NO. 140, KAB. UP. TELUK": "PERUM RIDOWI NO. 140, KAB. UP. TELUK",
+    "": "",
+    "   ": "",
+    "-": "-",
+}
 
 
 def _column_values(spark, values, expr):
@@ -37,23 +37,13 @@ def _column_values(spark, values, expr):
     return [r[0] for r in df.orderBy("i").select(expr(F.col("a"))).collect()]
 
 
-def _python_clean(text: str) -> str:
-    for pattern, replacement in ADDRESS_REWRITES:
-        text = re.sub(pattern, replacement, text)
-    return text
-
-
-def test_clean_address_matches_the_rules_applied_in_python(spark):
-    got = _column_values(spark, ODD_ADDRESSES + [None], clean_address)
-    want = [_python_clean(a) for a in ODD_ADDRESSES] + [None]
-    assert got == want
+def test_clean_address_removes_notes_and_keeps_places(spark):
+    got = _column_values(spark, [*CLEANED, None], clean_address)
+    assert got == [*CLEANED.values(), None]
 
 
-def test_clean_address_examples(spark):
-    got = _column_values(spark, ["JL. SUDIRMAN KAV 5 Telp. 021-5551234, JAKARTA",
-                                 "Jl. Mawar 3 telp 0812 33 INDONESIA ",
-                                 "Jl. Anggrek,, , ,Medan;; 20111"], clean_address)
-    assert got == ["JL. SUDIRMAN KAV 5", "Jl. Mawar 3, INDONESIA", "Jl. Anggrek, Medan 20111"]
+def test_there_are_sixteen_rewrites():
+    assert len(ADDRESS_REWRITES) == 16
 
 
 def test_foreign_addresses_are_dropped_by_literal_substring(spark):

@@ -56,3 +56,11 @@ def test_character_bound_holds_on_random_pairs(spark):
         if not row.keep:
             assert mean_score(row.a, row.b) <= 80.0, (row.a, row.b)
 
+
+
+def test_names_cut_by_stray_characters_are_found(spark):
+    text, name = "bandungan---", "===bandungan"
+    assert mean_score(text, name) > 88
+    texts = spark.createDataFrame([(text,)], "text string")
+    names = spark.createDataFrame([(0, name)], "ord int, name string")
+    assert [r.name for r in score_against_names(texts, names, 88.0).collect()] == [name]
