@@ -54,7 +54,8 @@ def add_from_text(docs: DataFrame, build: Callable[[], TextFunction], new: str,
     fields = T.StructType.fromDDL(new)
     kept = [c for c in (docs.columns if keep is None else keep)
             if c in set(without(docs, fields.names))]
-    source = docs.select(*(column(c) for c in kept),
+    # Columns travel under plain names, as their own may hold dots.
+    source = docs.select(*(column(c).alias(f"kept{i}") for i, c in enumerate(kept)),
                          column(text).cast("string").cast("binary").alias("text_bytes"))
     carried = [T.StructField(f.name, f.dataType, True) for f in source.schema.fields[:-1]]
     schema = T.StructType(carried + fields.fields)
@@ -71,7 +72,7 @@ def add_from_text(docs: DataFrame, build: Callable[[], TextFunction], new: str,
                 arrays = [v if isinstance(v, pa.Array) else pa.array(v, t) for v, t in zip(values, types)]
                 yield pa.RecordBatch.from_arrays(part.columns[:-1] + arrays, names=schema.names)
 
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(run, schema).toDF(*kept, *fields.names)
 
 
 def rows_where(docs: DataFrame, mark: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:

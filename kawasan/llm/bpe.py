@@ -138,13 +138,13 @@ def with_id_digest(tokens: DataFrame) -> DataFrame:
 
 def add_from_ids(tokens: DataFrame, name: str, kind: T.DataType, value: Callable[[np.ndarray], object]) -> DataFrame:
     """Append a column computed from each row's ``token_ids``; null counts as no ids."""
-    source = tokens.select(*(column(c) for c in without(tokens, [name])))
-    place = source.columns.index("token_ids")
-    names = [*source.columns, name]
+    kept = without(tokens, [name])
+    source = tokens.select(*(column(c).alias(f"kept{i}") for i, c in enumerate(kept)))
+    names, place = [*source.columns, "new"], kept.index("token_ids")
 
     def run(batches):
         for batch in batches:
             ids = (row.values.to_numpy() if row.is_valid else np.zeros(0, np.int32) for row in batch.column(place))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(map(value, ids))], names=names)
 
-    return source.mapInArrow(run, T.StructType([*source.schema.fields, T.StructField(name, kind)]))
+    return source.mapInArrow(run, T.StructType([*source.schema.fields, T.StructField("new", kind)])).toDF(*kept, name)
