@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kawasan.llm import bpe, decontamination, languages, licenses, near_duplicates, quality, repeated_lines, shards, toxicity
-from kawasan.sources.tables import read_table
+from kawasan.sources.tables import read_table, small
 
 TOXIC = 0.5
+LABEL_ROWS = 2_000_000
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,10 +27,14 @@ def fold(parts: int) -> Column:
 
 
 def labelled_texts(spark: SparkSession, folder: str, label: str) -> DataFrame:
-    """Texts with one of the labels, without the fifth held out."""
+    """Texts with one of the labels, without the fifth held out.
+
+    Up to ``LABEL_ROWS`` labels (16 bytes each) are broadcast, so that no text is
+    shuffled; more are joined by id.
+    """
     marks = read_table(spark, folder, "labels").select("doc_id", F.col(label).alias("label")) \
         .where((fold(5) != 0) & F.col("label").isNotNull())
-    return documents(spark, folder).join(marks, "doc_id").select("text", "label")
+    return documents(spark, folder).join(small(marks, LABEL_ROWS), "doc_id").select("text", "label")
 
 
 def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
