@@ -1,6 +1,6 @@
 """Toxicity from two Kneser-Ney models, one of toxic and one of ordinary texts.
 
-Both models predict each byte of a word from the six before it, so an inflected
+Both models predict each byte of a word from the five before it, so an inflected
 or misspelt expression is recognised by its stem.  Where a model has no count of
 its own it backs off to one shared distribution, built from the pooled
 continuation counts of both classes; a rare expression then weighs the same in
@@ -22,15 +22,16 @@ from kawasan.llm.batches import add_from_text
 from kawasan.llm.decontamination import WORD_BYTES
 from kawasan.session import materialize
 
-ORDER = 7
+ORDER = 6
 DISCOUNT = 0.9
 # Labelled texts on which the evidence is weighed; all others are counted.
 WEIGHED = 20_000
 STRONGEST = 8
 REMEMBERED_WORDS = 300_000
-# Rows of the broadcast count table (24 bytes each).  If longer sequences would
-# need more, the models look back one byte less.
-TABLE_ROWS = 8_000_000
+# Rows of the broadcast count table (24 bytes each, twenty times that while the
+# driver fits the models).  If longer sequences would need more, the models look
+# back one byte less.
+TABLE_ROWS = 1_000_000
 
 
 def grams(words: list[bytes], order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
