@@ -24,7 +24,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encoded words that a task remembers between batches.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 
 
 def read_ranks(spark: SparkSession, path: str | None = None) -> dict[bytes, int]:
