@@ -149,17 +149,3 @@ def decode_labels(nodes: DataFrame) -> DataFrame:
                        F.lit(" for "), F.col("kind"), F.lit(" "), F.col("id").cast("string"))
     label = F.when(missing, F.raise_error(message).cast("string")).otherwise(F.col("parent_label"))
     return joined.select("kind", "id", "label", label.alias("parent_label"))
-
-
-def decode_region_level(df: DataFrame, nodes: DataFrame, level_col: str = "level",
-                        id_col: str = "region_id") -> DataFrame:
-    """Add ``region_label`` for (level, region_id) rows; unknown ids fail."""
-    labels = small(nodes.select(F.col("kind").alias("_kind"), F.col("id").alias("_id"),
-                                F.col("label").alias("region_label")))
-    joined = df.join(labels, (df[level_col] == labels["_kind"]) & (df[id_col] == labels["_id"]),
-                     "left")
-    missing = F.col(id_col).isNotNull() & F.col("region_label").isNull()
-    label = F.when(missing, F.raise_error(F.concat(F.lit("unknown region id "),
-                                                   F.col(id_col).cast("string"))).cast("string")) \
-        .otherwise(F.col("region_label"))
-    return joined.drop("_kind", "_id").withColumn("region_label", label)

@@ -36,8 +36,8 @@ def repair_publication_rows(lines: DataFrame) -> DataFrame:
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """The rejected lines, whole, for inspection."""
-    rejected = repair_publication_rows(lines).where(F.col("status") == "rejected")
-    return lines.join(rejected.select("line_id"), "line_id", "left_semi")
+    text = strip(F.col("line"))
+    return lines.where((text != "") & ~F.size(F.split(text, "\t")).isin(3, 4))
 
 
 def publication_rows(lines: DataFrame) -> DataFrame:

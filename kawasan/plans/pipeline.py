@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ from kawasan.functions.address import clean_address
 from kawasan.operators import encode, publications, records, resolve, specialization, totals
 from kawasan.operators.filters import drop_foreign_addresses
 from kawasan.plans import reports
-from kawasan.sources import listings, registry
+from kawasan.sources import listings, registry, stage
 from kawasan.session import materialize
 from kawasan.sources.tables import read_table
 
@@ -67,13 +67,25 @@ class ResolveOptions:
     threshold: float = resolve.NAME_THRESHOLD
 
 
-def aggregate_registry(landed: Landed) -> DataFrame:
-    """Distinct complete registry records of both dimensions, per slice."""
-    ptn = records.aggregate_registry_records(landed.patent_hits, landed.registry_responses,
-                                             registry.PATENT)
-    trd = records.aggregate_registry_records(landed.trademark_hits, landed.registry_responses,
-                                             registry.TRADEMARK)
-    return ptn.unionByName(trd)
+def _years(slices, dimension: str) -> list[int] | None:
+    """The years that ``slices`` name for a dimension; None stands for all."""
+    return None if slices is None else sorted({y for d, y in slices if d == dimension})
+
+
+def aggregate_registry(landed: Landed, slices=None) -> DataFrame:
+    """Distinct complete registry records of both dimensions, per slice.
+
+    ``slices`` limits the work to some (dimension, year) pairs: the hits of all
+    other requests are left out before any record is built.
+    """
+    def aggregated(hits: DataFrame, dimension: str) -> DataFrame:
+        responses, years = landed.registry_responses, _years(slices, dimension)
+        if years is not None:
+            responses = responses.where(registry.keyword_year(F.col("keyword")).isin(years))
+        return records.aggregate_registry_records(hits, responses, dimension)
+
+    return (aggregated(landed.patent_hits, registry.PATENT)
+            .unionByName(aggregated(landed.trademark_hits, registry.TRADEMARK)))
 
 
 def resolve_addresses(addresses: DataFrame, landed: Landed,
@@ -114,9 +126,11 @@ def resolve_registry_regions(recs: DataFrame, landed: Landed,
     """Clean addresses, drop foreign ones and resolve the rest through the tiers.
 
     Every kept record appears once with ``outcome`` 'mapped' (and the tier in
-    ``method``) or 'failed'.  Resolution runs on distinct cleaned addresses.
+    ``method``) or 'failed'.  Resolution runs on distinct cleaned addresses;
+    the cleaned records are materialized, as the result needs them again.
     """
-    cleaned = drop_foreign_addresses(recs.withColumn("address", clean_address(F.col("address"))))
+    cleaned = materialize(drop_foreign_addresses(
+        recs.withColumn("address", clean_address(F.col("address")))))
     addresses = cleaned.select("address").distinct()
     found = resolve_addresses(addresses, landed, options)
     out = cleaned.join(found, "address", "left")
@@ -184,22 +198,41 @@ def _facts(weighted: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def all_facts(landed: Landed, options: ResolveOptions | None = None,
-              years=None, with_listings: bool = False) -> DataFrame:
-    """Facts of every slice of all three dimensions.
+              slices=None, with_listings: bool = False) -> DataFrame:
+    """Facts of the given (dimension, year) slices (None: every landed slice).
 
-    With ``with_listings``, publications cut from the listed targets' landed pages
+    Records of other slices are left out before resolution, so refreshing one
+    slice costs one slice.  With ``with_listings``, publications cut from the listed targets' landed pages
     join the landed raw publication lines.
     """
-    resolved = resolve_registry_regions(aggregate_registry(landed), landed, options)
+    resolved = resolve_registry_regions(aggregate_registry(landed, slices), landed, options)
+    pubs = resolve_publications(publication_lines(landed, with_listings), landed,
+                                _years(slices, PUBLICATION))
+    return registry_facts(resolved, landed.encoder_nodes).unionByName(
+        publication_facts(pubs, landed.encoder_nodes))
+
+
+def publication_lines(landed: Landed, with_listings: bool = False) -> DataFrame:
+    """Landed raw publication lines, and those cut from listing pages if asked for."""
     lines = landed.publication_lines.select("line_id", "file_name", "line_no", "line")
     if with_listings and landed.listing_pages is not None and landed.listing_targets is not None:
         lines = lines.unionByName(scraped_publication_lines(landed))
-    pubs = resolve_publications(lines, landed, years)
-    facts = registry_facts(resolved, landed.encoder_nodes).unionByName(
-        publication_facts(pubs, landed.encoder_nodes))
-    if years is not None:
-        facts = facts.where(F.col("year").isin(list(years)))
-    return facts
+    return lines
+
+
+def landed_slices(landed: Landed, with_listings: bool = False,
+                  dimension: str | None = None) -> list[tuple[str, int]]:
+    """Every (dimension, year) that the landed data covers, with or without
+    usable records: three dimensions times the years, a short list.  Asked for
+    one ``dimension``, only its tables are read."""
+    requests = landed.registry_responses.select(
+        "dimension", registry.keyword_year(F.col("keyword")).alias("year"))
+    papers = (publications.publication_rows(publication_lines(landed, with_listings))
+              .select(F.lit(PUBLICATION).alias("dimension"), "year"))
+    found = requests.unionByName(papers).where(F.col("year").isNotNull())
+    if dimension is not None:
+        found = found.where(F.col("dimension") == dimension)
+    return sorted((r["dimension"], r["year"]) for r in found.distinct().collect())
 
 
 def count_report(facts: DataFrame) -> DataFrame:
@@ -216,16 +249,24 @@ def complexity_report(facts: DataFrame) -> DataFrame:
 
 def write_report(report: DataFrame, path: str, keys=KEYS) -> None:
     """Store report rows partitioned by slice, replacing only the slices written."""
-    (report.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*keys).parquet(path))
+    stage.replace_slices(report, path, keys)
 
 
 def store_and_read(report: DataFrame, path: str, keys=KEYS) -> DataFrame:
     """Store a report by slice (replacing only its slices) and read it back
     with the report's own column order."""
-    write_report(report, path, keys)
-    return report.sparkSession.read.parquet(path).select(*report.columns)
+    return stage.store_slices(report, path, keys)
+
+
+def stored_slices(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """The slices that a report folder holds; none if there is no such folder."""
+    try:
+        stored = spark.read.schema("dimension string, year int").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return [(r["dimension"], r["year"]) for r in stored.distinct().collect()]
 
 
 def with_requested_slices(report: DataFrame, slices: DataFrame,
@@ -254,25 +295,23 @@ def run_slices(landed: Landed, count_path: str, complexity_path: str,
     """Compute both reports for the given slices (None: all landed slices) and
     replace exactly those slices' stored reports.
 
-    Facts are persisted once and feed both reports.  ``with_listings`` adds the
-    publications of the listed targets' landed pages.  Returns the two report
-    DataFrames as written.
+    A slice that has a stored report but no facts any more gets an empty one.
+    Facts and reports are materialized, so each is computed once.
+    ``with_listings`` adds the publications of the listed targets' landed pages.
+    Returns the two stored report tables.
     """
     spark = landed.encoder_nodes.sparkSession
-    years = sorted({y for _, y in slices}) if slices else None
-    facts = all_facts(landed, options, years, with_listings)
-    if slices:
-        wanted = spark.createDataFrame(slices, "dimension string, year int")
-        facts = facts.join(F.broadcast(wanted), list(KEYS), "left_semi")
-    else:
-        wanted = facts.select(*KEYS).distinct()
-    facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
-    counts = with_requested_slices(count_report(facts), wanted)
-    complexity = with_requested_slices(complexity_report(facts), wanted, levels=True)
-    write_report(counts, count_path)
-    write_report(complexity, complexity_path)
-    facts.unpersist()
-    return counts, complexity
+    facts = materialize(all_facts(landed, options, slices, with_listings))
+    covered = slices
+    if covered is None:
+        stored = {*stored_slices(spark, count_path), *stored_slices(spark, complexity_path)}
+        emptied = stored.intersection(landed_slices(landed, with_listings)) if stored else []
+        covered = [*emptied, *((r["dimension"], r["year"])
+                               for r in facts.select(*KEYS).distinct().collect())]
+    wanted = spark.createDataFrame(covered, "dimension string, year int")
+    counts = with_requested_slices(materialize(count_report(facts)), wanted)
+    complexity = with_requested_slices(materialize(complexity_report(facts)), wanted, levels=True)
+    return store_and_read(counts, count_path), store_and_read(complexity, complexity_path)
 
 
 DIMENSION_NAMES = {"patent": "ptn", "trademark": "trd", "publication": "pub"}

@@ -18,9 +18,11 @@ from kawasan.functions import records as fr
 from kawasan.functions.geocode import parse_display_name as parse_name
 from kawasan.operators import encode, filters, publications, records, resolve
 from kawasan.plans import pipeline
-from kawasan.session import scratch_dir
+from kawasan.session import materialize, scratch_dir
 from kawasan.sources import dictionaries, listings, registry, stage
-from kawasan.sources.tables import read_table
+from kawasan.sources.tables import read_table, table_glob
+
+SLICE = ["dimension", "year"]
 
 
 def _t(spark, base_dir, name):
@@ -78,16 +80,21 @@ def scan_dictionaries(spark: SparkSession, base_dir: str) -> DataFrame:
                                           _t(spark, base_dir, "postal_codes"))
 
 
-def land_raw_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return registry.land_raw_responses(_t(spark, base_dir, "registry_responses"),
+def land_raw_responses(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Responses that carry records, landed as JSON by slice and read back."""
+    kept = registry.land_raw_responses(_t(spark, base_dir, "registry_responses"),
                                        _t(spark, base_dir, "patent_hits"),
                                        _t(spark, base_dir, "trademark_hits"))
+    return stage.store_slices(kept, path or _run_folder(spark, "raw-responses"), SLICE, "json")
 
 
-def land_registry_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return registry.land_registry_responses(_t(spark, base_dir, "registry_responses"),
+def land_registry_responses(spark: SparkSession, base_dir: str,
+                            path: str | None = None) -> DataFrame:
+    """Hits of the responses that carry records, landed by slice and read back."""
+    hits = registry.land_registry_responses(_t(spark, base_dir, "registry_responses"),
                                             _t(spark, base_dir, "patent_hits"),
                                             _t(spark, base_dir, "trademark_hits"))
+    return stage.store_slices(hits, path or _run_folder(spark, "landed-hits"), SLICE)
 
 
 def write_stage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,16 +129,22 @@ def dedupe_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return records.dedupe_records(_both_records(spark, base_dir))
 
 
-def aggregate_patent_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return records.aggregate_registry_records(_t(spark, base_dir, "patent_hits"),
+def aggregate_patent_records(spark: SparkSession, base_dir: str,
+                             path: str | None = None) -> DataFrame:
+    """Distinct complete patent records, stored by slice and read back."""
+    recs = records.aggregate_registry_records(_t(spark, base_dir, "patent_hits"),
                                               _t(spark, base_dir, "registry_responses"),
                                               registry.PATENT)
+    return stage.store_slices(recs, path or _run_folder(spark, "patent-records"), SLICE)
 
 
-def aggregate_trademark_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return records.aggregate_registry_records(_t(spark, base_dir, "trademark_hits"),
+def aggregate_trademark_records(spark: SparkSession, base_dir: str,
+                                path: str | None = None) -> DataFrame:
+    """Distinct complete trademark records, stored by slice and read back."""
+    recs = records.aggregate_registry_records(_t(spark, base_dir, "trademark_hits"),
                                               _t(spark, base_dir, "registry_responses"),
                                               registry.TRADEMARK)
+    return stage.store_slices(recs, path or _run_folder(spark, "trademark-records"), SLICE)
 
 
 def select_registry_slice(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,8 +184,16 @@ def publications_for_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return publications.publications_for_year(_t(spark, base_dir, "publication_lines"))
 
 
-def aggregate_publication_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return publications.aggregate_publication_records(_t(spark, base_dir, "publication_lines"))
+def aggregate_publication_records(spark: SparkSession, base_dir: str,
+                                  path: str | None = None) -> DataFrame:
+    """Distinct publication records, stored by year and read back.  Malformed
+    lines are stored beside them, whole, instead of failing the job."""
+    path = path or _run_folder(spark, "publications")
+    lines = _t(spark, base_dir, "publication_lines")
+    (publications.quarantined_lines(lines).write.mode("overwrite")
+     .parquet(os.path.join(path, "quarantine")))
+    return stage.store_slices(publications.aggregate_publication_records(lines),
+                              os.path.join(path, "records"), ["year"])
 
 
 def quarantined_publication_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,28 +211,37 @@ def select_listing_targets(spark: SparkSession, base_dir: str) -> DataFrame:
 def scrape_listing_publications(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows cut from the listed targets' pages; also writes one raw publication
     file per target (named by its ids) under a fresh run folder."""
-    rows = listings.scrape_listing_publications(_t(spark, base_dir, "listing_targets"),
-                                                _t(spark, base_dir, "listing_pages"))
+    rows = materialize(listings.scrape_listing_publications(
+        _t(spark, base_dir, "listing_targets"), _t(spark, base_dir, "listing_pages")))
     listings.write_raw_publication_files(rows, _run_folder(spark, "raw-publications"))
     return rows
 
 
+def _publications(spark, base_dir):
+    return publications.aggregate_publication_records(_t(spark, base_dir, "publication_lines"))
+
+
 def map_institution(spark: SparkSession, base_dir: str) -> DataFrame:
-    recs = aggregate_publication_records(spark, base_dir)
+    recs = _publications(spark, base_dir)
     return (resolve.map_institution(recs, _t(spark, base_dir, "institutions"))
             .select("afil_id", "dept_id", "title", "year", "city", "province"))
 
 
 def map_department(spark: SparkSession, base_dir: str) -> DataFrame:
-    recs = aggregate_publication_records(spark, base_dir).where(F.col("dept_id").isNotNull())
+    recs = _publications(spark, base_dir).where(F.col("dept_id").isNotNull())
     return (resolve.map_department(recs, _t(spark, base_dir, "departments"))
             .select("afil_id", "dept_id", "title", "year", "class"))
 
 
-def resolve_publication_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+def resolve_publication_regions(spark: SparkSession, base_dir: str,
+                                path: str | None = None) -> DataFrame:
+    """Publications with their place and subject, stored as one table of mapped
+    and one of failed records by year, and read back together."""
     landed = _landed(spark, base_dir)
-    out = pipeline.resolve_publications(landed.publication_lines, landed)
-    return out.select(*publications.PUBLICATION_COLUMNS, "city", "province", "class", "outcome")
+    out = pipeline.resolve_publications(landed.publication_lines, landed).select(
+        *publications.PUBLICATION_COLUMNS, "city", "province", "class", "outcome")
+    return stage.store_slices(out, path or _run_folder(spark, "resolved-publications"),
+                              ["outcome", "year"])
 
 
 # --- addresses -----------------------------------------------------------------
@@ -282,11 +312,14 @@ def resolve_by_postal_range(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("dimension", "hit_id", "postal_code", "city", "province"))
 
 
-def split_by_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
+def split_by_outcome(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Domestic addresses resolved by postal code, stored as one table of mapped
+    and one of unmapped rows, and read back together."""
     resolved = resolve.resolve_by_postal_code(_domestic(spark, base_dir),
                                               _t(spark, base_dir, "postal_codes"))
-    return (resolve.split_by_outcome(resolved)
-            .select("dimension", "hit_id", "outcome", "city", "province"))
+    tagged = (resolve.split_by_outcome(resolved)
+              .select("dimension", "hit_id", "outcome", "city", "province"))
+    return stage.store_slices(tagged, path or _run_folder(spark, "by-outcome"), ["outcome"])
 
 
 def union_resolved(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -384,29 +417,31 @@ def run_all_slices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both reports for all landed slices; returns the stored complexity rows."""
     folder = _run_folder(spark, "reports")
     counts, complexity = os.path.join(folder, "count"), os.path.join(folder, "complexity")
-    pipeline.run_slices(_landed(spark, base_dir), counts, complexity, with_listings=True)
-    return spark.read.parquet(complexity)
+    return pipeline.run_slices(_landed(spark, base_dir), counts, complexity,
+                               with_listings=True)[1]
 
 
 def replace_year_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store patent count reports, then recompute and replace the latest year
-    alone; other years' files are left untouched."""
+    alone, from that year's records; other years' files are left untouched."""
     landed = _landed(spark, base_dir)
     path = _run_folder(spark, "replace-report")
-    facts = pipeline.all_facts(landed).where(F.col("dimension") == registry.PATENT)
-    pipeline.write_report(pipeline.count_report(facts), path)
-    latest = spark.read.parquet(path).agg(F.max("year")).first()[0]
+    patents = pipeline.landed_slices(landed, dimension=registry.PATENT)
+    report = pipeline.count_report(pipeline.all_facts(landed, slices=patents))
+    stored = pipeline.store_and_read(report, path)
+    latest = stored.agg(F.max("year")).first()[0]
     if latest is not None:
-        pipeline.write_report(pipeline.count_report(facts.where(F.col("year") == latest)), path)
-    return spark.read.parquet(path)
+        facts = pipeline.all_facts(landed, slices=[(registry.PATENT, latest)])
+        stored = pipeline.store_and_read(pipeline.count_report(facts), path)
+    return stored
 
 
 def _latest_stored(spark, base_dir, writer, reader):
     path = _run_folder(spark, "served-report")
-    facts = pipeline.all_facts(_landed(spark, base_dir))
-    pipeline.write_report(writer(facts), path)
-    latest = (spark.read.parquet(path).where(F.col("dimension") == registry.PATENT)
-              .agg(F.max("year")).first()[0])
+    landed = _landed(spark, base_dir)
+    patents = pipeline.landed_slices(landed, dimension=registry.PATENT)
+    facts = pipeline.all_facts(landed, slices=patents)
+    latest = pipeline.store_and_read(writer(facts), path).agg(F.max("year")).first()[0]
     return reader(spark, path, latest if latest is not None else 0, "patent")
 
 
@@ -427,9 +462,9 @@ def stream_trademark_records(spark: SparkSession, base_dir: str) -> DataFrame:
     from kawasan.streaming.records import start_trademark_records
     folder = _run_folder(spark, "trademark-stream")
     sink = os.path.join(folder, "records")
-    query = start_trademark_records(spark, base_dir, _t(spark, base_dir, "registry_responses"),
-                                    sink, os.path.join(folder, "checkpoint"),
-                                    file_glob="trademark_hits.parquet")
+    query = start_trademark_records(spark, table_glob(base_dir, "trademark_hits"),
+                                    _t(spark, base_dir, "registry_responses"),
+                                    sink, os.path.join(folder, "checkpoint"))
     query.awaitTermination()
     return spark.read.parquet(sink)
 
@@ -441,11 +476,11 @@ def refresh_reports_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     counts, complexity = os.path.join(folder, "count"), os.path.join(folder, "complexity")
     query = refresh_reports(
         spark,
-        LandingFolder(base_dir, "patent_hits.parquet"),
-        LandingFolder(base_dir, "trademark_hits.parquet"),
-        LandingFolder(base_dir, "publication_lines.parquet"),
+        LandingFolder(table_glob(base_dir, "patent_hits")),
+        LandingFolder(table_glob(base_dir, "trademark_hits")),
+        LandingFolder(table_glob(base_dir, "publication_lines")),
         _t(spark, base_dir, "registry_responses"),
         lambda: _landed(spark, base_dir),
-        counts, complexity, os.path.join(folder, "checkpoint"))
+        counts, complexity, os.path.join(folder, "checkpoint"), with_listings=True)
     query.awaitTermination()
     return spark.read.parquet(complexity)

@@ -90,19 +90,21 @@ def select_listing_targets(targets: DataFrame, pages: DataFrame) -> DataFrame:
     The target list is bounded by the institution dictionary and broadcast
     after a size check; the pages are filtered by a semi join.
     """
+    return target_pages(targets, pages).select(
+        "page_id", "afil_id", "dept_id", F.col("dept_id").isNotNull().alias("is_university"))
+
+
+def target_pages(targets: DataFrame, pages: DataFrame) -> DataFrame:
+    """The landed pages of the listed targets, whole."""
     wanted = small(parse_listing_targets(targets))
     cond = ((pages.afil_id == wanted.afil_id)
             & pages.dept_id.eqNullSafe(wanted.dept_id))
-    return (pages.join(wanted, cond, "left_semi")
-            .select("page_id", "afil_id", "dept_id",
-                    F.col("dept_id").isNotNull().alias("is_university")))
+    return pages.join(wanted, cond, "left_semi")
 
 
 def scrape_listing_publications(targets: DataFrame, pages: DataFrame) -> DataFrame:
     """Raw publication rows cut from the landed pages of the listed targets."""
-    kept = select_listing_targets(targets, pages).select("page_id")
-    chosen = pages.join(kept, "page_id", "left_semi")
-    rows = extract_listing_rows(chosen, "afil_id", "dept_id")
+    rows = extract_listing_rows(target_pages(targets, pages), "afil_id", "dept_id")
     return rows.select("afil_id", "dept_id", "page_id", "position",
                        "title", "indexer", "quartile", "citations")
 

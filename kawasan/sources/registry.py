@@ -131,23 +131,3 @@ def land_registry_responses(responses: DataFrame, patent_hits: DataFrame,
     hits = tagged_hits(patent_hits, trademark_hits, F.col("id").alias("application_id"))
     return (hits.join(slices, ["dimension", "response_id"])
             .select("dimension", "year", "response_id", "hit_id", "application_id"))
-
-
-def write_landed(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write landed rows partitioned by dimension and year.
-
-    With dynamic partition overwrite, a rerun replaces only the slices present
-    in ``df``; other slices' files stay.
-    """
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dimension", "year")
-     .format(fmt).save(path))
-
-
-def land_raw_response_files(responses: DataFrame, patent_hits: DataFrame,
-                            trademark_hits: DataFrame, path: str) -> DataFrame:
-    """Land kept responses as JSON Lines partitioned by dimension and year."""
-    kept = land_raw_responses(responses, patent_hits, trademark_hits)
-    write_landed(kept, path, fmt="json")
-    return kept

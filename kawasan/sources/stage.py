@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kawasan.session import materialize
+
 RAW_PUBLICATION_FIELDS = ("title", "indexer", "quartile", "citations")
 
 RAW_PUBLICATION_SCHEMA = T.StructType(
@@ -70,18 +71,33 @@ def path_lineage(lines: DataFrame) -> DataFrame:
                     dept.isNotNull().alias("is_university")))
 
 
-def write_stage(records: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write records to folders per (dimension, year, outcome), replacing reruns.
+def replace_slices(rows: DataFrame, path: str, keys, fmt: str = "parquet") -> None:
+    """Write rows to one folder per slice (the values of ``keys``).
 
-    Dynamic partition overwrite replaces only the partitions present in
-    ``records``.  Nulls are written as real nulls.  Returns one row per written
-    partition with its row count.  The records are persisted for the write and
-    the count, so their lineage runs once (and again only for lost blocks).
+    Dynamic partition overwrite replaces the slices present in ``rows`` and
+    leaves all others as they are, so a rerun never doubles a slice.
     """
-    keys = ["dimension", "year", "outcome"]
-    kept = records.persist(StorageLevel.MEMORY_AND_DISK)
-    (kept.write.mode("overwrite")
+    (rows.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*keys)
      .format(fmt).save(path))
+
+
+def store_slices(rows: DataFrame, path: str, keys, fmt: str = "parquet") -> DataFrame:
+    """``replace_slices``, then the stored table in the column order of ``rows``."""
+    replace_slices(rows, path, keys, fmt)
+    stored = rows.sparkSession.read.schema(rows.schema).format(fmt).load(path)
+    return stored.select(*rows.columns)
+
+
+def write_stage(records: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write records to folders per (dimension, year, outcome), replacing reruns.
+
+    Only the partitions present in ``records`` are replaced.  Nulls are written
+    as real nulls.  Returns one row per written partition with its row count.
+    The records are materialized first, so the write and the count share them.
+    """
+    keys = ["dimension", "year", "outcome"]
+    kept = materialize(records)
+    replace_slices(kept, path, keys, fmt)
     return kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))

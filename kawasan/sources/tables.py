@@ -18,6 +18,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
+def table_glob(base_dir: str, name: str) -> str:
+    """A path pattern for a file stream of one table, be it a file or a folder.
+
+    A stream takes a plain path for a folder; a pattern may match either.
+    """
+    return os.path.join(base_dir, f"{{{name}.parquet}}")
+
+
 def small(df: DataFrame, max_rows: int = DICTIONARY_MAX_ROWS) -> DataFrame:
     """Broadcast-hint a dictionary-sized table after checking its size.
 

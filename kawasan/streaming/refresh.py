@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kawasan.operators.publications import publication_rows
 from kawasan.plans import pipeline
 from kawasan.sources import registry
+from kawasan.sources.tables import small
 from kawasan.streaming.records import landed_schema, landed_stream
 
 
@@ -33,7 +34,7 @@ class LandingFolder:
 def touched_slices(patent_hits: DataFrame, trademark_hits: DataFrame,
                    publication_lines: DataFrame, responses: DataFrame) -> DataFrame:
     """(dimension, year) of each arriving row, from streams of the three tables."""
-    years = F.broadcast(registry.response_slices(responses))
+    years = small(registry.response_slices(responses))
     hits = (patent_hits.select(F.lit(registry.PATENT).alias("dimension"), "response_id")
             .unionByName(trademark_hits.select(F.lit(registry.TRADEMARK).alias("dimension"),
                                                "response_id")))
@@ -48,12 +49,15 @@ def refresh_reports(spark: SparkSession, patents: LandingFolder, trademarks: Lan
                     load_landed: Callable[[], pipeline.Landed],
                     count_path: str, complexity_path: str, checkpoint_dir: str,
                     available_now: bool = True,
-                    options: pipeline.ResolveOptions | None = None) -> StreamingQuery:
+                    options: pipeline.ResolveOptions | None = None,
+                    with_listings: bool = False) -> StreamingQuery:
     """Start the refresh stream.
 
     Each micro-batch collects its distinct touched slices (at most three
     dimensions times the years, never the rows) and reruns those slices from
-    ``load_landed()``, which reads the landed tables whole.
+    ``load_landed()``, leaving all other slices out before resolution.  Pass
+    ``with_listings`` as the full runs do, or refreshed publication slices lose
+    the publications of the listing pages.
     """
     streams = [landed_stream(spark, f.path, landed_schema(spark, f.path, f.file_glob),
                              f.file_glob)
@@ -64,7 +68,7 @@ def refresh_reports(spark: SparkSession, patents: LandingFolder, trademarks: Lan
         wanted = [(r["dimension"], int(r["year"])) for r in batch.distinct().collect()]
         if wanted:
             pipeline.run_slices(load_landed(), count_path, complexity_path, sorted(wanted),
-                                options)
+                                options, with_listings)
 
     writer = (slices.writeStream.foreachBatch(refresh)
               .option("checkpointLocation", checkpoint_dir))
