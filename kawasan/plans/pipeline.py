@@ -20,7 +20,7 @@ from kawasan.operators.filters import drop_foreign_addresses
 from kawasan.plans import reports
 from kawasan.sources import listings, registry, stage
 from kawasan.session import materialize
-from kawasan.sources.tables import read_table
+from kawasan.sources.tables import read_table, small
 
 KEYS = ("dimension", "year")
 PUBLICATION = "pub"
@@ -240,6 +240,27 @@ def count_report(facts: DataFrame) -> DataFrame:
     return reports.visualization_report(facts, KEYS)
 
 
+def labelled_publication_report(landed: Landed) -> DataFrame:
+    """Publications per year, region (at five levels) and subject class, with the
+    labels of regions and classes beside their ids."""
+    nodes = landed.encoder_nodes
+    resolved = resolve_publications(publication_lines(landed), landed)
+    report = totals.regional_totals(publication_facts(resolved, nodes), ["year"])
+
+    def labels(kind: str, id_column: str, name: str) -> DataFrame:
+        return small(nodes.where(F.col("kind") == kind)
+                     .select(F.col("id").alias(id_column), F.col("label").alias(name)))
+
+    regions = small(nodes.where(F.col("kind").isin(list(LEVELS)))
+                    .select(F.col("kind").alias("level"), F.col("id").alias("region_id"),
+                            F.col("label").alias("region")))
+    return (report.join(regions, ["level", "region_id"])
+            .join(labels("kri_base", "base_id", "base_class"), "base_id")
+            .join(labels("kri_class2", "class_id", "class"), "class_id")
+            .select("year", "level", "region_id", "region", "base_id", "base_class",
+                    "class_id", "class", F.col("total").cast("decimal(13,2)").alias("total")))
+
+
 def complexity_report(facts: DataFrame) -> DataFrame:
     """Complexity report rows per (slice, level)."""
     pairs = materialize(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kawasan.functions import address as fa
 from kawasan.functions import records as fr
 from kawasan.functions.geocode import parse_display_name as parse_name
-from kawasan.operators import encode, filters, publications, records, resolve
+from kawasan.operators import encode, filters, landings, publications, records, resolve
 from kawasan.plans import pipeline
 from kawasan.session import materialize, scratch_dir
 from kawasan.sources import dictionaries, listings, registry, stage
@@ -97,6 +97,19 @@ def land_registry_responses(spark: SparkSession, base_dir: str,
     return stage.store_slices(hits, path or _run_folder(spark, "landed-hits"), SLICE)
 
 
+def registry_crawl_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Planned registry requests that are unanswered or only partly landed."""
+    return landings.registry_crawl_backlog(_t(spark, base_dir, "registry_responses"),
+                                           _t(spark, base_dir, "patent_hits"),
+                                           _t(spark, base_dir, "trademark_hits"))
+
+
+def application_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each application's status over time, one row per unchanged stretch."""
+    return landings.application_status_history(_t(spark, base_dir, "patent_hits"),
+                                               _t(spark, base_dir, "trademark_hits"))
+
+
 def write_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Aggregated registry records of both dimensions written to stage folders."""
     recs = pipeline.aggregate_registry(_landed(spark, base_dir))
@@ -413,6 +426,14 @@ def complexity_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
                                    _run_folder(spark, "complexity-report"))
 
 
+def labelled_publication_report(spark: SparkSession, base_dir: str,
+                                path: str | None = None) -> DataFrame:
+    """How much each region published in each subject class, with readable
+    labels, stored by year and read back."""
+    report = pipeline.labelled_publication_report(_landed(spark, base_dir))
+    return stage.store_slices(report, path or _run_folder(spark, "publication-report"), ["year"])
+
+
 def run_all_slices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both reports for all landed slices; returns the stored complexity rows."""
     folder = _run_folder(spark, "reports")
