@@ -24,7 +24,6 @@ from kawasan.sources.tables import small
 
 NAME_THRESHOLD = 88.0
 MAX_POSTAL_CODE = 99_999
-MAX_SEGMENT_LENGTH = 1_000_000
 MAX_KEYED_LENGTH = 400
 """Texts longer than this skip the character bound (they are scored if their
 length is compatible), which keeps the native key building linear-ish."""
@@ -192,7 +191,7 @@ def candidate_pairs(texts: DataFrame, names: DataFrame, threshold: float) -> Dat
 
     def by_length(left: DataFrame, right: DataFrame) -> DataFrame:
         expanded = right.withColumn("text_len", F.explode(
-            compatible_lengths(F.col("name_len"), band, MAX_SEGMENT_LENGTH)))
+            compatible_lengths(F.col("name_len"), band)))
         return left.join(small(expanded), "text_len").where(bound).select("text", "name")
 
     odd_texts = by_length(t.where(~F.col("plain")), n)
