@@ -25,10 +25,13 @@ def read_stage_tsv(spark: SparkSession, path: str,
     """Read headerless, unquoted TSV stage files with a declared all-text schema.
 
     No quoting or escaping is applied and no types are inferred, so numeric
-    looking text stays text.  The source file name is kept as ``file_name``.
+    looking text stays text.  ``file_name`` is the source file's name or, where
+    each raw file is a folder ``file=<name>`` of parts, that name.
     """
-    return (spark.read.schema(schema).options(**TSV_OPTIONS).csv(path)
-            .withColumn("file_name", F.col("_metadata.file_name")))
+    rows = spark.read.schema(schema).options(**TSV_OPTIONS).csv(path)
+    if "file" in rows.columns:
+        return rows.withColumnRenamed("file", "file_name")
+    return rows.withColumn("file_name", F.col("_metadata.file_name"))
 
 
 def split_tsv_line(line: Column, fields=RAW_PUBLICATION_FIELDS) -> list[Column]:

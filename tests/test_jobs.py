@@ -182,6 +182,8 @@ def test_scrape_writes_one_raw_file_per_target_that_round_trips(spark, landed, t
     as_text = rows.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in fields])
     got = back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in fields])
     assert spark_rows(got) == spark_rows(as_text)
+    ids = stage.path_lineage(back).select("afil_id", "dept_id")
+    assert spark_rows(ids) == spark_rows(rows.select("afil_id", "dept_id").distinct())
 
 
 def test_listing_publications_join_the_end_to_end_facts(spark, landed):
