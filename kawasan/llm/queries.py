@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kawasan.llm import bpe, decontamination, languages, licenses, near_duplicates, quality, repeated_lines, shards, toxicity
+from kawasan.llm import (bpe, decontamination, languages, licenses, near_duplicates, periodic_runs, quality, repeated_bytes,
+                         repeated_lines, shards, toxicity, whitening)
 from kawasan.sources.tables import read_table, small
 
 TOXIC = 0.5
@@ -97,3 +98,29 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(documents(spark, folder), model, ["doc_id"]).select(
         "doc_id", (fold(5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each text: their number, the strongest one, and digests of
+    all runs and of the text without repetitions."""
+    found = periodic_runs.collapse_periodic_runs(docs, ["doc_id"])
+    best = periodic_runs.strongest_run(F.col("runs"))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on the sixteen strongest uncorrelated axes."""
+    return whitening.whiten(read_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+
+
+def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands elsewhere too, and a digest of the rest."""
+    found = repeated_bytes.remove_repeated_bytes(documents(spark, folder))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
