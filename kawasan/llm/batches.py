@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,10 +56,12 @@ def add_from_text(docs: DataFrame, build: Callable[[], TextFunction], new: str,
     kept = [c for c in (docs.columns if keep is None else keep)
             if c in set(without(docs, fields.names))]
     # Columns travel under plain names, as their own may hold dots.
-    source = docs.select(*(column(c).alias(f"kept{i}") for i, c in enumerate(kept)),
-                         column(text).cast("string").cast("binary").alias("text_bytes"))
-    carried = [T.StructField(f.name, f.dataType, True) for f in source.schema.fields[:-1]]
+    source = docs.select(*(column(c).alias(f"kept{i}") for i, c in enumerate(kept)))
+    place = kept.index(text) if text in kept and docs.schema[text].dataType == T.StringType() else len(kept)
+    carried = [T.StructField(f.name, f.dataType, True) for f in source.schema.fields]
     schema = T.StructType(carried + fields.fields)
+    if place == len(kept):
+        source = docs.select(*(column(c).alias(f"kept{i}") for i, c in enumerate(kept)), column(text).cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_type
@@ -66,11 +69,12 @@ def add_from_text(docs: DataFrame, build: Callable[[], TextFunction], new: str,
         types = [to_arrow_type(f.dataType) for f in fields.fields]
         apply = build()
         for batch in batches:
-            sizes = [len(v.as_buffer() or b"") if v.is_valid else 0 for v in batch.column(len(kept))]
+            sizes = pc.fill_null(pc.binary_length(batch.column(place)), 0).to_pylist()
             for part in slices(batch, sizes):
-                values = apply(part.column(len(kept)).to_pylist())
+                texts = part.column(place)
+                values = apply(texts.cast(pa.large_binary() if pa.types.is_large_string(texts.type) else pa.binary()).to_pylist())
                 arrays = [v if isinstance(v, pa.Array) else pa.array(v, t) for v, t in zip(values, types)]
-                yield pa.RecordBatch.from_arrays(part.columns[:-1] + arrays, names=schema.names)
+                yield pa.RecordBatch.from_arrays(part.columns[:len(kept)] + arrays, names=schema.names)
 
     return source.mapInArrow(run, schema).toDF(*kept, *fields.names)
 
@@ -78,8 +82,8 @@ def add_from_text(docs: DataFrame, build: Callable[[], TextFunction], new: str,
 def rows_where(docs: DataFrame, mark: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
     """The rows of ``docs`` whose marks meet a condition, with all their columns.
 
-    ``mark`` adds columns to a table of ``document`` (the whole row) and ``text``,
-    so names in ``docs`` cannot clash with the marks.
+    ``mark`` adds columns to a table with ``text`` and the other columns under
+    names of their own, so that these cannot clash with the marks.
     """
-    rows = docs.select(F.struct(*(column(c) for c in docs.columns)).alias("document"), column("text").alias("text"))
-    return mark(rows).where(condition).select("document.*")
+    names = ["text" if name == "text" else f"own{i}" for i, name in enumerate(docs.columns)]
+    return mark(docs.toDF(*names)).where(condition).select(*names).toDF(*docs.columns)

@@ -2,23 +2,21 @@
 
 A text is cut by the split pattern into words (pieces).  Each distinct word of
 a batch is encoded once: its bytes are folded by merging the neighbouring pair
-of lowest rank until no pair has a rank.  Decoding concatenates the bytes of
-the ids.
+of lowest rank until no pair has a rank.  Decoding looks up the bytes of the ids
+and concatenates them, in Spark's own array functions.
 """
 
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kawasan.llm.batches import add_from_text, column, without
+from kawasan.llm.batches import add_from_text
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The split pattern that belongs to the rank files.
@@ -122,29 +120,25 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], keep: list[str] | None = No
     return add_from_text(docs, build, "token_ids array<int>", keep)
 
 
+def looked_up(ids: Column, pieces: list[bytes]) -> Column:
+    """The joined pieces of bytes that the ids stand for."""
+    # One text literal becomes an array once, when the query is planned.
+    table = F.split(F.lit(",".join(piece.hex() for piece in pieces)), ",")
+    return F.unhex(F.array_join(F.transform(ids, lambda i: F.element_at(table, i + 1)), ""))
+
+
 def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add ``decoded binary``: the concatenated bytes of ``token_ids``.
 
-    No ids give empty bytes; an id without bytes is an error.
+    No ids give empty bytes; an id above the highest rank is an error.
     """
-    token = {rank: token for token, rank in ranks.items()}
-    return add_from_ids(tokens, "decoded", T.BinaryType(), lambda ids: b"".join(map(token.__getitem__, ids.tolist())))
+    pieces = [b""] * (max(ranks.values(), default=0) + 1)
+    for piece, rank in ranks.items():
+        pieces[rank] = piece
+    return tokens.withColumn("decoded", looked_up(F.col("token_ids"), pieces))
 
 
-def with_id_digest(tokens: DataFrame) -> DataFrame:
+def with_id_digest(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add ``ids_sha256``: the digest of the ids as little-endian 32-bit integers."""
-    return add_from_ids(tokens, "ids_sha256", T.StringType(), lambda ids: hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest())
-
-
-def add_from_ids(tokens: DataFrame, name: str, kind: T.DataType, value: Callable[[np.ndarray], object]) -> DataFrame:
-    """Append a column computed from each row's ``token_ids``; null counts as no ids."""
-    kept = without(tokens, [name])
-    source = tokens.select(*(column(c).alias(f"kept{i}") for i, c in enumerate(kept)))
-    names, place = [*source.columns, "new"], kept.index("token_ids")
-
-    def run(batches):
-        for batch in batches:
-            ids = (row.values.to_numpy() if row.is_valid else np.zeros(0, np.int32) for row in batch.column(place))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(map(value, ids))], names=names)
-
-    return source.mapInArrow(run, T.StructType([*source.schema.fields, T.StructField("new", kind)])).toDF(*kept, name)
+    numbers = [rank.to_bytes(4, "little") for rank in range(max(ranks.values(), default=0) + 1)]
+    return tokens.withColumn("ids_sha256", F.sha2(looked_up(F.col("token_ids"), numbers), 256))

@@ -124,11 +124,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None
             carried = docs.columns if keep is None else [*keep, "text"]
             out = add_from_text(docs, build, new, carried)
             continue
-        before = out.withColumnsRenamed({"hit_spans": "earlier_spans", "hit_items": "earlier_items"})
-        out = add_from_text(before, build, new) \
-            .withColumn("hit_spans", F.concat("earlier_spans", "hit_spans")) \
-            .withColumn("hit_items", F.array_sort(F.array_union("earlier_items", "hit_items"))) \
-            .drop("earlier_spans", "earlier_items")
+        # The columns so far travel in one, so that none can clash with the new ones.
+        before = out.select("text", F.struct(*(column(c) for c in out.columns)).alias("before"))
+        out = add_from_text(before, build, new, ["before"])
+        spans, items = F.concat("before.hit_spans", "hit_spans"), F.array_union("before.hit_items", "hit_items")
+        names = before.schema["before"].dataType.names
+        joined = {"hit_spans": spans, "hit_items": F.array_sort(items)}
+        out = out.select(*(joined.get(c, F.col("before.`" + c.replace("`", "``") + "`")).alias(c) for c in names))
     if blocks > 1:
         out = out.withColumn("hit_spans", join_spans(F.col("hit_spans")))
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
@@ -155,7 +157,7 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     All other documents, empty and null texts included, stay as they are.
     """
-    return rows_where(docs, lambda rows: find_passages(rows, benchmark, ["document"]), ~F.col("contaminated"))
+    return rows_where(docs, lambda rows: find_passages(rows, benchmark), ~F.col("contaminated"))
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,

@@ -7,10 +7,12 @@ their joint shingles.  Each set is reduced to the minima of many hash functions:
 2. Minima are cut into bands; documents that agree in a whole band meet in a
    bucket.  All members are compared with the bucket's first document, so a
    large group of copies costs as many pairs as it has members.
-3. Only members that are still in different components are then compared with
+3. Buckets with members of different components are searched again, from the
+   member with the fewest shingles of its own, which is nearest to all others.
+4. Only members that are still in different components are then compared with
    each other.  A shingle that no other of them holds can be in no overlap, so a
    copy with too many changes of its own is ruled out against all at once.
-4. Each pair is first judged by the four low bits of its minima: the share that
+5. Each pair is first judged by the four low bits of its minima: the share that
    is equal, corrected for chance agreement, estimates the likeness.  Pairs
    near or above the threshold are confirmed on their full sets.
 """
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 from kawasan.llm.batches import add_from_text, column
 from kawasan.llm.components import connected_components
+from kawasan.llm.copies import join_contents
 from kawasan.llm.shingles import mix, shingle_sets
 from kawasan.session import materialize
 
@@ -128,6 +131,14 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         .mapInArrow(run, pairs.select("a", "b").schema)
 
 
+def still_apart(crowded: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of buckets that no chain of links has joined into one component yet."""
+    placed = crowded.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("copies")) \
+        .where("low < high")
+    return materialize(join_contents(materialize(placed), mixed.select("key", "copies"), ["key"]).drop("copies"))
+
+
 def find_near_duplicates(docs: DataFrame, id: str = "doc_id") -> DataFrame:
     """One row per document: its id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -139,33 +150,43 @@ def find_near_duplicates(docs: DataFrame, id: str = "doc_id") -> DataFrame:
     """
     drawn = materialize(sketches(docs, id))
     filled = drawn.where("id is not null and n_shingles > 0")
-    classes = filled.groupBy("set_digest").agg(F.min("id").alias("rep"))
-    reps = filled.join(classes, "set_digest").where("id = rep").select("id", "n_shingles", "bits", "bands")
+    classes = materialize(filled.groupBy("set_digest").agg(F.min("id").alias("rep"), F.count("*").alias("copies")))
+    first = classes.select(F.col("rep").alias("id"), "set_digest")
+    reps = filled.join(first, ["id", "set_digest"], "left_semi").select("id", "bands")
 
     buckets = reps.select("id", F.explode("bands").alias("key"))
-    shared = buckets.groupBy("key").agg(F.min("id").alias("center"), F.max("id").alias("last")).where("center < last")
-    crowded = materialize(buckets.join(shared.select("key", "center"), "key"))
+    shared = buckets.groupBy("key").agg(F.min("id").alias("center"), F.count("*").alias("copies")).where("copies > 1")
+    crowded = materialize(join_contents(buckets, materialize(shared), ["key"]).drop("copies"))
 
     involved = crowded.select("id").distinct()
     texts = materialize(docs.select(column(id).alias("id"), column("text").cast("string").cast("binary").alias("text"))
                         .join(involved, "id", "left_semi"))
     marks = materialize(drawn.select("id", "n_shingles", "bits").join(involved, "id", "left_semi"))
 
-    spokes = crowded.where("id > center").select(F.col("center").alias("a"), F.col("id").alias("b")).distinct()
-    likely = spokes.join(marks.alias("x"), F.col("a") == F.col("x.id")) \
-        .join(marks.alias("y"), F.col("b") == F.col("y.id")).where(may_link("x", "y")).select("a", "b")
-    links = materialize(confirm(likely, texts))
+    def link(pairs: DataFrame, marks: DataFrame, *checks) -> DataFrame:
+        """The pairs (a, b) that pass the checks on their marks and are alike on their full sets."""
+        likely = pairs.distinct().join(marks.alias("x"), F.col("a") == F.col("x.id")) \
+            .join(marks.alias("y"), F.col("b") == F.col("y.id"))
+        for check in checks:
+            likely = likely.where(check("x", "y"))
+        return confirm(likely.select("a", "b"), texts)
+
+    spokes = crowded.where("id > center").select(F.col("center").alias("a"), F.col("id").alias("b"))
+    links = materialize(link(spokes, marks, may_link))
     roots = connected_components(links)
 
-    # What remains: members of one bucket that no chain of links has joined yet.
-    placed = crowded.join(roots.withColumnRenamed("node", "id"), "id", "left") \
-        .withColumn("root", F.coalesce("root", "id"))
-    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    mixed = materialize(placed.join(mixed.select("key"), "key"))
-    unsettled = mixed.select("id").distinct()
+    apart = still_apart(crowded, roots)
+    unsettled = apart.select("id").distinct()
     lone = lone_shingles(texts.join(unsettled, "id", "left_semi"))
-    marks = marks.join(unsettled, "id", "left_semi").join(lone, "id", "left").fillna(0, ["lone"])
-    apart = materialize(mixed.where("id > center").join(marks, "id"))
+    marks = materialize(marks.join(unsettled, "id", "left_semi").join(lone, "id", "left").fillna(0, ["lone"]))
+    members = apart.join(marks.select("id", "lone"), "id")
+    hubs = members.groupBy("key").agg(F.min(F.struct("lone", "id", "root")).alias("hub"), F.count("*").alias("copies"))
+    spokes = join_contents(apart, materialize(hubs), ["key"]).where("root != hub.root") \
+        .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
+    links = materialize(roots.toDF("a", "b").union(link(spokes, marks, may_overlap, may_link)))
+    roots = connected_components(links)
+
+    apart = materialize(still_apart(crowded, roots).where("id is not null").join(marks, "id"))
     across = apart.alias("x").join(
         apart.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
         & (F.col("x.root") != F.col("y.root")) & may_overlap("x", "y") & may_link("x", "y")) \
@@ -174,9 +195,10 @@ def find_near_duplicates(docs: DataFrame, id: str = "doc_id") -> DataFrame:
     if not more.isEmpty():
         roots = connected_components(roots.toDF("a", "b").union(more))
 
-    found = drawn.select("id", "n_shingles", "set_digest").join(classes, "set_digest", "left") \
-        .join(roots.withColumnRenamed("node", "rep"), "rep", "left")
-    component = F.coalesce("root", "rep", "id")
+    blank = drawn.where("id is null or n_shingles = 0").select("id", "n_shingles", F.col("id").alias("rep"))
+    found = join_contents(filled.select("id", "n_shingles", "set_digest"), classes, ["set_digest"]) \
+        .select("id", "n_shingles", "rep").union(blank).join(roots.withColumnRenamed("node", "rep"), "rep", "left")
+    component = F.coalesce("root", "rep")
     return found.select(F.col("id").alias(id), "n_shingles", component.alias("component_id"),
                         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
@@ -184,9 +206,10 @@ def find_near_duplicates(docs: DataFrame, id: str = "doc_id") -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, id: str = "doc_id") -> DataFrame:
     """Keep one document of each group of near-duplicates, with all its columns.
 
-    The document with the smallest id stays.  Rows that repeat its id stay once;
-    rows without an id, and texts without words, all stay.
+    The document with the smallest id stays, with all rows that repeat its id;
+    rows without an id, and texts without words, all stay as well.
     """
-    dropped = find_near_duplicates(docs, id).where("not kept").select(F.col(id).alias("dropped_id")).distinct()
-    left = docs.join(dropped, column(id) == F.col("dropped_id"), "left_anti")
-    return left
+    dropped = find_near_duplicates(docs, id).where("not kept").select(column(id).alias("dropped")).distinct()
+    same = F.col("document." + "`" + id.replace("`", "``") + "`") == F.col("dropped")
+    return docs.select(F.struct(*(column(c) for c in docs.columns)).alias("document")).join(dropped, same, "left_anti") \
+        .select("document.*")

@@ -128,4 +128,4 @@ def score_quality(docs: DataFrame, model: Model | None, keep: list[str] | None =
 
 def keep_good(docs: DataFrame, model: Model | None, least: float = ACCEPT) -> DataFrame:
     """The documents whose quality is at least ``least``, with their own columns."""
-    return rows_where(docs, lambda rows: score_quality(rows, model, ["document"]), F.col("quality") >= least)
+    return rows_where(docs, lambda rows: score_quality(rows, model), F.col("quality") >= least)

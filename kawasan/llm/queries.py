@@ -69,7 +69,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of each document's ids and of the text decoded from them."""
     ranks = bpe.read_ranks(spark)
     tokens = bpe.decode(bpe.encode(documents(spark, folder), ranks, ["doc_id"]), ranks)
-    return bpe.with_id_digest(tokens).select(
+    return bpe.with_id_digest(tokens, ranks).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -18,7 +18,6 @@ small:
 from __future__ import annotations
 
 from functools import reduce
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from pyspark.sql import types as T
 
 from kawasan.llm.batches import add_from_text, column, without
 from kawasan.llm.shingles import BYTE_BASE, mix, powers
-from kawasan.session import checkpoint_dir, materialize
+from kawasan.session import materialize
 
 LENGTH = 400
 # Positions in the ranges of the second and of the last step.
@@ -37,6 +36,8 @@ STEPS = 16, 1
 CHUNK = 1 << 18
 BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64))
 LOW = np.uint64((1 << 32) - 1)
+# What tells one text from another: the id and a hash of the text.
+ROW = ["row_id", "row_text"]
 RANGE = "start int, stop int, anchor int, part long, whole long"
 RANGE_FIELDS = ["start", "stop", "anchor", "part", "whole"]
 
@@ -101,14 +102,29 @@ def unpack(packed: pa.Scalar, size: pa.Scalar) -> bytes:
     return pa.decompress(packed.as_buffer(), size.as_py(), "zstd", asbytes=True)
 
 
-def first_ranges(docs: DataFrame, length: int) -> DataFrame:
-    """The ranges of every text in the table of packed texts."""
-    def find(batches):
+def pack(texts: DataFrame, keep: list[str]) -> DataFrame:
+    """The texts compressed, to be shuffled in this form."""
+    def build():
+        return lambda texts: ([pa.compress(t or b"", "zstd", asbytes=True) for t in texts], [len(t or b"") for t in texts])
+
+    return add_from_text(texts, build, "packed binary, n_bytes int", keep)
+
+
+def join_rows(texts: DataFrame, lists: DataFrame, how: str) -> DataFrame:
+    """Join texts to one list per text; ids may be null."""
+    others = lists.withColumnsRenamed({"row_id": "other_id", "row_text": "other_text"})
+    return texts.join(others, F.col("row_id").eqNullSafe(F.col("other_id")) & (F.col("row_text") == F.col("other_text")), how) \
+        .drop("other_id", "other_text")
+
+
+def first_ranges(texts: DataFrame, length: int) -> DataFrame:
+    """The ranges of every text."""
+    def build():
         ranks = Ranks(CHUNK + length)
-        for batch in batches:
+
+        def find(texts):
             parts, ends, count = [], [0], 0
-            for packed, size in zip(batch.column(1), batch.column(2)):
-                text = unpack(packed, size)
+            for text in texts:
                 for base in range(0, len(text) - length + 1, CHUNK):
                     piece = text[base:base + CHUNK + length - 1]
                     ranks.read(piece)
@@ -117,21 +133,61 @@ def first_ranges(docs: DataFrame, length: int) -> DataFrame:
                                   ranks.of(anchor, anchor + length // 2), halves(ranks, start, stop, length)])
                     count += len(start)
                 ends.append(count)
-            yield pa.RecordBatch.from_arrays([batch.column(0), listed(parts, ends)], ["row", "ranges"])
+            return (listed(parts, ends),)
+        return find
+
+    return add_from_text(texts.where(F.octet_length("text") >= length), build, f"ranges array<struct<{RANGE}>>", ROW) \
+        .select(*ROW, F.inline("ranges"))
+
+
+def judge(ranges: DataFrame) -> DataFrame:
+    """Ranges that repeat as a whole (``repeated``) or must be split (``undecided``).
+
+    Ranges with common bytes are split if one of them has no equal.  Of equal
+    ranges only one is split, which speaks for all others.
+    """
+    place = F.xxhash64(*ROW, "start")
+    groups = ranges.groupBy("part", "whole").agg(F.count("*").alias("copies"), F.min(place).alias("speaker"))
+    common = groups.groupBy("part").agg(F.count("speaker").alias("kinds"), F.min("copies").alias("fewest")) \
+        .select("part", ((F.col("kinds") > 1) & (F.col("fewest") == 1)).alias("mixed"))
+    shared = groups.join(common, "part").where("copies > 1 or mixed")
+    return ranges.join(shared, ["part", "whole"]).select(
+        *ROW, "start", "stop", "anchor", (F.col("copies") > 1).alias("repeated"),
+        (F.col("mixed") & (place == F.col("speaker"))).alias("undecided")).where("repeated or undecided")
 
-    return docs.select("row", "packed", "n_bytes").where(F.col("n_bytes") >= length) \
-        .mapInArrow(find, f"row long, ranges array<struct<{RANGE}>>").selectExpr("row", "inline(ranges)")
 
+def grouped(ranges: DataFrame) -> DataFrame:
+    """One row per text with its ranges."""
+    return ranges.groupBy(*ROW).agg(F.sort_array(F.collect_list(F.struct("start", "stop", "anchor"))).alias("old"))
 
-def split_ranges(docs: DataFrame, undecided: DataFrame, step: int, length: int) -> DataFrame:
+
+def excerpts(texts: DataFrame, undecided: DataFrame, length: int) -> DataFrame:
+    """Compressed texts in which only the bytes of undecided ranges are left; the others are zero."""
+    source = join_rows(pack(texts, ROW), grouped(undecided), "inner").select(*ROW, "n_bytes", "packed", "old")
+
+    def blank(batches):
+        for batch in batches:
+            out = []
+            for size, packed, old in zip(*batch.columns[2:]):
+                text, left = unpack(packed, size), bytearray(size.as_py())
+                start, stop, _ = (f.to_pylist() for f in old.values.flatten())
+                for first, last in zip(start, stop):
+                    left[first:last + length] = text[first:last + length]
+                out.append(pa.compress(bytes(left), "zstd", asbytes=True))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(out, pa.binary())], [*ROW, "n_bytes", "packed"])
+
+    return source.mapInArrow(blank, source.drop("old").schema)
+
+
+def split_ranges(texts: DataFrame, undecided: DataFrame, step: int, length: int) -> DataFrame:
     """The undecided ranges cut into ranges of at most ``step`` positions."""
-    wanted = undecided.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "stop", "anchor"))).alias("old"))
+    source = join_rows(texts, grouped(undecided), "inner").select(*ROW, "n_bytes", "packed", "old")
 
     def cut(batches):
         ranks = Ranks(CHUNK + length)
         for batch in batches:
             parts, ends, count = [], [0], 0
-            for packed, size, old in zip(batch.column(1), batch.column(2), batch.column(3)):
+            for size, packed, old in zip(*batch.columns[2:]):
                 text = unpack(packed, size)
                 old = [f.to_numpy().astype(np.int64) for f in old.values.flatten()]
                 for base in np.unique(old[0] // CHUNK * CHUNK).tolist():
@@ -142,50 +198,24 @@ def split_ranges(docs: DataFrame, undecided: DataFrame, step: int, length: int)
                                   ranks.of(lowest + step - 1, lowest + length), halves(ranks, start, stop, length)])
                     count += len(start)
                 ends.append(count)
-            yield pa.RecordBatch.from_arrays([batch.column(0), listed(parts, ends)], ["row", "ranges"])
-
-    return docs.select("row", "packed", "n_bytes").join(wanted, "row") \
-        .mapInArrow(cut, f"row long, ranges array<struct<{RANGE}>>").selectExpr("row", "inline(ranges)")
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], listed(parts, ends)], [*ROW, "ranges"])
 
+    schema = T.StructType([*source.select(*ROW).schema, T.StructField("ranges", T.ArrayType(T.StructType.fromDDL(RANGE)))])
+    return source.mapInArrow(cut, schema).select(*ROW, F.inline("ranges"))
 
-def judge(ranges: DataFrame) -> DataFrame:
-    """Ranges that repeat as a whole (``repeated``) or may hold repeats (``undecided``).
-
-    Of equal ranges, those of one text stay undecided and speak for all others.
-    """
-    groups = ranges.groupBy("part", "whole").agg(F.count("*").alias("copies"), F.min("row").alias("speaker"))
-    common = groups.groupBy("part").agg(F.sum("copies").alias("holders"), F.count("*").alias("kinds")).where("holders > 1")
-    shared = groups.join(common, "part").where("copies > 1 or kinds > 1")
-    return ranges.join(shared, ["part", "whole"]).select(
-        "row", "start", "stop", "anchor", (F.col("copies") > 1).alias("repeated"),
-        ((F.col("kinds") > 1) & (F.col("row") == F.col("speaker"))).alias("undecided")).where("repeated or undecided")
-
-
-def repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
-    """(row, start, end) of byte strings that repeat; they may overlap."""
-    found = []
-    ranges = first_ranges(docs, length)
-    for step in (*STEPS, None):
-        judged = materialize(judge(ranges))
-        found.append(judged.where("repeated").select("row", "start", (F.col("stop") + length).alias("end")))
-        if step:
-            ranges = split_ranges(docs, judged.where("undecided"), step, length)
-    return reduce(DataFrame.union, found)
-
-
-def pack(docs: DataFrame) -> DataFrame:
-    """The table with numbered rows and compressed texts, stored in the shared folder."""
-    def build():
-        return lambda texts: ([pa.compress(t or b"", "zstd", asbytes=True) for t in texts], [len(t or b"") for t in texts])
 
-    path = f"{checkpoint_dir(docs.sparkSession)}/texts-{uuid4().hex}"
-    rows = docs.select(F.struct(*(column(c) for c in docs.columns if c.lower() != "text")).alias("document"), "text")
-    add_from_text(rows, build, "packed binary, n_bytes long", ["document"]) \
-        .withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
+    """Byte strings ``[start, end)`` of each text that repeat; they may overlap."""
+    judged = materialize(judge(first_ranges(texts, length)))
+    found = [judged]
+    left = materialize(excerpts(texts, judged.where("undecided"), length))
+    for step in STEPS:
+        judged = materialize(judge(split_ranges(left, judged.where("undecided"), step, length)))
+        found.append(judged)
+    return reduce(DataFrame.union, found).where("repeated").select(*ROW, "start", (F.col("stop") + length).alias("end"))
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, id: str = "doc_id", length: int = LENGTH) -> DataFrame:
     """Cut every string of ``length`` bytes that also starts anywhere else.
 
     Replaces ``text`` by ``kept binary`` (the bytes left, in order; a cut may
@@ -193,15 +223,16 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     bytes ``[start, end)``, in order, apart from each other).  All occurrences
     go, the first one too, and occurrences may overlap.  Every row is a document
     of its own, so a text of ``length`` bytes that stands in two rows is cut as
-    a whole.  Null counts as empty; shorter texts stay whole.  Other columns
-    named like a new one are replaced.
+    a whole.  Null counts as empty; shorter texts stay whole.  Ids may repeat or
+    be null.  Other columns named like a new one are replaced.
     """
+    text = column("text").cast("string")
     others = without(docs, ["text", "kept", "n_bytes", "removed"])
-    texts = pack(docs.select(*(column(c) for c in others), column("text").cast("string").alias("text")))
-    spans = repeated_ranges(texts, length).groupBy("row").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    source = texts.select("document", "packed", "n_bytes", "row").join(spans, "row", "left") \
-        .select("document", "n_bytes", "packed", "spans")
+    texts = docs.select(column(id).alias("row_id"), F.hash(text).alias("row_text"), text.alias("text"),
+                        F.struct(*(column(c) for c in others)).alias("document"))
+    spans = repeated_ranges(texts.select(*ROW, "text"), length).groupBy(*ROW).agg(
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    source = join_rows(pack(texts, [*ROW, "document"]), spans, "left").select("document", "n_bytes", "packed", "spans")
     new = T.StructType.fromDDL("removed array<struct<start: int, end: int>>, kept binary")
 
     def cut(batches):

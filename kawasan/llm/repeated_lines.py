@@ -92,7 +92,7 @@ def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", words: int = WORD
         F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))).alias("removed_lines"),
         F.array_sort(F.collect_set("origin")).alias("origins"))
     kept = without(docs, ["removed_lines", "origins"])
-    keyed = docs.select(*(column(c) for c in kept), *row_key(docs, id))
+    keyed = docs.select(F.struct(*(column(c) for c in kept)).alias("document"), column("text").alias("text"), *row_key(docs, id))
     found = keyed.alias("d").join(cuts.alias("c"), F.col("d.row_id").eqNullSafe(F.col("c.row_id"))
                                   & (F.col("d.row_hash") == F.col("c.row_hash")), "left")
     lines = line_list(F.col("d.text"))
@@ -101,6 +101,6 @@ def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", words: int = WORD
         F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
     none = F.array()
     return found.select(
-        *(text.alias(c) if c.lower() == "text" else F.col("d.`" + c.replace("`", "``") + "`") for c in kept),
+        *(text.alias(c) if c.lower() == "text" else F.col("document.`" + c.replace("`", "``") + "`") for c in kept),
         F.coalesce("removed_lines", none.cast("array<int>")).alias("removed_lines"),
         F.coalesce("origins", F.array().cast(cuts.schema["origins"].dataType)).alias("origins"))

@@ -55,11 +55,11 @@ def assign_shards(docs: DataFrame, key: str = "doc_id", shards: Sequence[str] =
                   slots: int = SLOTS) -> DataFrame:
     """Add ``slot`` and ``shard`` to every row by the hash of its key.
 
-    Equal keys share a shard; a null key has a slot like any other value.
+    Equal keys share a shard, whatever type of number holds them; a null key has a slot like any other value.
     Input columns named ``slot`` or ``shard`` are replaced.
     """
     table = slot_table(docs.sparkSession, shards, slots)
     kept = without(docs, ["slot", "shard"])
-    slot = F.pmod(F.xxhash64(column(key)), F.lit(slots)).cast("int")
+    slot = F.pmod(F.xxhash64(column(key).cast("string")), F.lit(slots)).cast("int")
     placed = docs.select(*(column(c) for c in kept), slot.alias("slot"))
     return placed.join(F.broadcast(table), "slot").select(*(column(c) for c in kept), "slot", "shard")

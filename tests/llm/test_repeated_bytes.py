@@ -32,7 +32,7 @@ def test_cut_texts_equal_a_search_over_all_positions(spark, monkeypatch, length,
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "doc_id row", "'a' `b.c`")
     data = [(text or "").encode() for text in texts]
     seen = Counter(text[i:i + length] for text in data for i in range(len(text) - length + 1))
-    rows = repeated_bytes.remove_repeated_bytes(docs, length).collect()
+    rows = repeated_bytes.remove_repeated_bytes(docs, length=length).collect()
     assert len(rows) == len(texts)
     for row in rows:
         text = data[row.doc_id]

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from kawasan.llm import (bpe, decontamination, fingerprints, languages, licenses, near_duplicates, quality,
                          repeated_lines, shards, toxicity)
 
-SCHEMA = "doc_id long, text string, score string, `quality` string, license string, `odd.name` int"
+SCHEMA = "doc_id long, text string, score string, `quality` string, license string, `odd.name` int, " \
+         "row_id int, dropped int, before int"
 
 
 def words(seed: int, count: int) -> str:
@@ -24,7 +25,7 @@ def words(seed: int, count: int) -> str:
 def table(spark, texts, ids=None):
     """Documents with extra columns whose names the operators use themselves."""
     ids = range(len(texts)) if ids is None else ids
-    return spark.createDataFrame([(i, t, None, "own", None, 3) for i, t in zip(ids, texts)], SCHEMA)
+    return spark.createDataFrame([(i, t, None, "own", None, 3, 1, 1, 1) for i, t in zip(ids, texts)], SCHEMA)
 
 
 LONG = words(5, 60_000)
@@ -43,6 +44,8 @@ OPERATORS = {
     "languages": lambda docs: languages.identify_languages(docs, None),
     "toxicity": lambda docs: toxicity.score_toxicity(docs, None),
     "passages": lambda docs: decontamination.find_passages(docs, docs.selectExpr("doc_id item_id", "text").limit(0)),
+    "passages in blocks": lambda docs: decontamination.find_passages(
+        docs, docs.sparkSession.createDataFrame([(i, words(i, 90)) for i in range(9)], "item_id int, text string"), block_words=500),
 }
 
 
@@ -146,7 +149,7 @@ def test_tokens_equal_the_public_library_and_decode_to_the_text(spark):
     ranks = bpe.read_ranks(spark)
     tokens = bpe.decode(bpe.encode(table(spark, texts), ranks), ranks)
     public = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    for row in bpe.with_id_digest(tokens).collect():
+    for row in bpe.with_id_digest(tokens, ranks).collect():
         text = texts[row.doc_id] or ""
         assert row.token_ids == public.encode_ordinary(text) and bytes(row.decoded) == text.encode()
         packed = b"".join(i.to_bytes(4, "little") for i in row.token_ids)
@@ -232,3 +235,32 @@ def test_close_languages_are_told_apart(spark):
     found = languages.identify_languages(table(spark, [text(names[i % 4], 1000 + i) for i in range(80)] + [None, "123 !"]), model)
     got = {r.doc_id: r.language for r in found.collect()}
     assert got == {i: names[i % 4] for i in range(80)} | {80: "und", 81: "und"}
+
+
+def test_large_groups_of_near_copies_keep_every_link(spark):
+    """Copies with more and more changed words, many of them just too far from most others."""
+    rng = random.Random(8)
+    base = words(70, 120).split()
+    texts = []
+    for _ in range(250):
+        copy = list(base)
+        for place in rng.sample(range(len(copy)), rng.choice([0, 1, 2, 2, 3, 3, 4])):
+            copy[place] = "".join(rng.choices("abcdefgh", k=7))
+        texts.append(" ".join(copy))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(len(base) - 4)} for t in texts]
+    root = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            shared = len(sets[a] & sets[b])
+            if 100 * shared >= 75 * (len(sets[a]) + len(sets[b]) - shared):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert 1 < len(set(root)) < 200
+    found = near_duplicates.find_near_duplicates(table(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
+
+
+def test_a_key_has_one_shard_whatever_type_holds_it(spark):
+    keys = spark.range(300).selectExpr("id", "cast(id as int) short")
+    both = shards.assign_shards(shards.assign_shards(keys, "id").withColumnsRenamed({"shard": "wide"}), "short")
+    assert both.where("shard != wide").count() == 0
