@@ -10,6 +10,7 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kawasan.llm import bpe, decontamination, near_duplicates, quality, repeated_lines
 from kawasan.llm.queries import labelled_texts
@@ -23,8 +24,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Delete passages of lines that earlier documents hold; documents stay."""
-    return repeated_lines.remove_repeated_lines(docs).select(*docs.columns)
+    """Delete passages of lines that earlier documents hold, and documents of which no word is left."""
+    return repeated_lines.remove_repeated_lines(docs).where(F.col("text").rlike(r"\S")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
