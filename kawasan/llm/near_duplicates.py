@@ -134,9 +134,8 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def still_apart(crowded: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of buckets that no chain of links has joined into one component yet."""
     placed = crowded.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("copies")) \
-        .where("low < high")
-    return materialize(join_contents(materialize(placed), mixed.select("key", "copies"), ["key"]).drop("copies"))
+    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return materialize(placed.join(mixed.select("key"), "key"))
 
 
 def find_near_duplicates(docs: DataFrame, id: str = "doc_id") -> DataFrame:
@@ -155,8 +154,8 @@ def find_near_duplicates(docs: DataFrame, id: str = "doc_id") -> DataFrame:
     reps = filled.join(first, ["id", "set_digest"], "left_semi").select("id", "bands")
 
     buckets = reps.select("id", F.explode("bands").alias("key"))
-    shared = buckets.groupBy("key").agg(F.min("id").alias("center"), F.count("*").alias("copies")).where("copies > 1")
-    crowded = materialize(join_contents(buckets, materialize(shared), ["key"]).drop("copies"))
+    shared = buckets.groupBy("key").agg(F.min("id").alias("center"), F.max("id").alias("last")).where("center < last")
+    crowded = materialize(buckets.join(shared.select("key", "center"), "key"))
 
     involved = crowded.select("id").distinct()
     texts = materialize(docs.select(column(id).alias("id"), column("text").cast("string").cast("binary").alias("text"))
@@ -180,13 +179,13 @@ def find_near_duplicates(docs: DataFrame, id: str = "doc_id") -> DataFrame:
     lone = lone_shingles(texts.join(unsettled, "id", "left_semi"))
     marks = materialize(marks.join(unsettled, "id", "left_semi").join(lone, "id", "left").fillna(0, ["lone"]))
     members = apart.join(marks.select("id", "lone"), "id")
-    hubs = members.groupBy("key").agg(F.min(F.struct("lone", "id", "root")).alias("hub"), F.count("*").alias("copies"))
-    spokes = join_contents(apart, materialize(hubs), ["key"]).where("root != hub.root") \
+    hubs = members.groupBy("key").agg(F.min(F.struct("lone", "id", "root")).alias("hub"))
+    spokes = apart.join(hubs, "key").where("root != hub.root") \
         .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
     links = materialize(roots.toDF("a", "b").union(link(spokes, marks, may_overlap, may_link)))
     roots = connected_components(links)
 
-    apart = materialize(still_apart(crowded, roots).where("id is not null").join(marks, "id"))
+    apart = materialize(still_apart(apart.select("key", "id"), roots).join(marks, "id"))
     across = apart.alias("x").join(
         apart.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
         & (F.col("x.root") != F.col("y.root")) & may_overlap("x", "y") & may_link("x", "y")) \
