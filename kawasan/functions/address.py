@@ -89,7 +89,7 @@ def is_foreign(address: Column, terms=None) -> Column:
 
 
 POSTAL_PATTERN = rf"(?U)[{SPACE[1:-1]},\-.(]([0-9]{{5}})(?![0-9])"
-STRICT_POSTAL_PATTERN = rf"(?U)[{SPACE[1:-1]},\-.(]([0-9]{{5}})(?=$|[{SPACE[1:-1]},\-.)])"
+CODE_END = rf"(?U)^[{SPACE[1:-1]},\-.)]?$"
 
 
 def extract_postal_code(address: Column, strict: bool = False) -> Column:
@@ -97,10 +97,13 @@ def extract_postal_code(address: Column, strict: bool = False) -> Column:
 
     The code may not be followed by a digit.  The strict rule also requires the
     end of the text, white space, ``,``, ``-``, ``.`` or ``)`` after it.  Only the
-    first such code is returned; none gives null.
+    first code counts: if the strict rule rejects it, later ones are not tried.
     """
-    pattern = STRICT_POSTAL_PATTERN if strict else POSTAL_PATTERN
-    return F.nullif(F.regexp_extract(address, pattern, 1), F.lit(""))
+    code = F.nullif(F.regexp_extract(address, POSTAL_PATTERN, 1), F.lit(""))
+    if not strict:
+        return code
+    after = F.regexp_extract(address, f"(?s){POSTAL_PATTERN}(.?)", 2)
+    return F.when(after.rlike(CODE_END), code)
 
 
 def tail_segments(address: Column, limit: int = MAX_TAIL_SEGMENTS) -> Column:

@@ -19,7 +19,7 @@ def _last_domestic_address(parties: Column, is_domestic, address_field: str) ->
     return F.when((F.size(domestic) > 0) & ~void, F.element_at(domestic, -1))
 
 
-def _line_breaks_to_commas(address: Column) -> Column:
+def line_breaks_to_commas(address: Column) -> Column:
     return F.regexp_replace(address, "[\n\r\t]", ", ")
 
 
@@ -35,12 +35,12 @@ def patent_address(owner: Column, inventor: Column) -> Column:
         "alamat_pemegang")
     inventor_address = _last_domestic_address(
         inventor, lambda i: i["nationality"] == DOMESTIC_CODE, "alamat_inventor")
-    return _line_breaks_to_commas(F.coalesce(inventor_address, owner_address))
+    return line_breaks_to_commas(F.coalesce(inventor_address, owner_address))
 
 
 def trademark_address(owner: Column) -> Column:
     """Chosen domestic address of a trademark hit (owner country code ``ID``)."""
-    return _line_breaks_to_commas(_last_domestic_address(
+    return line_breaks_to_commas(_last_domestic_address(
         owner, lambda o: o["country_code"] == DOMESTIC_CODE, "tm_owner_address"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kawasan.functions import records as rf
@@ -62,6 +62,14 @@ def both_records(patent_hits: DataFrame, trademark_hits: DataFrame, *keep: str)
                          .select(F.lit(registry.TRADEMARK).alias("dimension"), "*")))
 
 
+def stored_records(spark: SparkSession, path: str) -> DataFrame:
+    """Registry records of all hits in stored response documents, with their slice."""
+    keep = ["response_id", "hit_id", "application_id", "certificate_id", "status", "date_begin", "date_end", "classes", "address"]
+    found = [registry_records(registry.read_response_files(spark, path, d), d, "dimension", "year", "response_id")
+             for d in registry.DIMENSIONS]
+    return found[0].unionByName(found[1]).select("dimension", "year", *keep)
+
+
 def filter_complete_records(records: DataFrame) -> DataFrame:
     """Keep records with a certificate, an address and at least one class.
 

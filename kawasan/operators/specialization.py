@@ -126,6 +126,45 @@ def class_transition(pairs: DataFrame, keys: Sequence[str] = ("year",)) -> DataF
             .agg(F.sum(F.lit(1.0) / (F.col("ubiquity") * F.col("diversity"))).alias("v")))
 
 
+def class_proximity(pairs: DataFrame, keys: Sequence[str] = ("year",)) -> DataFrame:
+    """How related two different classes are: the regions specialized in both, over
+    the larger number of regions specialized in either.  Unrelated pairs are left out."""
+    g = _group(keys)
+    edges = with_degrees(pairs, keys)
+    left = edges.select(*g, "region_id", "class_id", "ubiquity")
+    right = edges.select(*g, "region_id", F.col("class_id").alias("class_id2"), F.col("ubiquity").alias("ubiquity2"))
+    return (left.join(right, [*g, "region_id"]).where("class_id != class_id2")
+            .groupBy(*g, "class_id", "class_id2", "ubiquity", "ubiquity2").agg(F.count(F.lit(1)).alias("both"))
+            .select(*g, "class_id", "class_id2", (F.col("both") / F.greatest("ubiquity", "ubiquity2")).alias("proximity")))
+
+
+def diversification_opportunities(pairs: DataFrame, keys: Sequence[str] = ("year",)) -> DataFrame:
+    """The classes each region lacks, and how near they are to those it has.
+
+    ``density`` is the proximity of the missing class to the region's classes as a
+    share of its proximity to all classes, null if it is related to none.
+    ``entered`` tells whether the region specializes in the class a year later,
+    null if that year has no pairs at the level.  Rows are region-class pairs
+    within one group, which the dictionaries bound.  ``pairs`` is read several
+    times, so it should be a stored table; ``keys`` must hold ``year``.
+    """
+    g = _group(keys)
+    near = class_proximity(pairs, keys)
+    whole = near.groupBy(*g, "class_id").agg(F.sum("proximity").alias("whole"))
+    own = (pairs.withColumnRenamed("class_id", "class_id2").join(near, [*g, "class_id2"])
+           .groupBy(*g, "region_id", "class_id").agg(F.sum("proximity").alias("own")))
+    grid = (pairs.select(*g, "region_id").distinct().join(pairs.select(*g, "class_id").distinct(), g)
+            .join(pairs, [*g, "region_id", "class_id"], "left_anti"))
+    earlier = F.col("year") - 1
+    later = pairs.withColumn("year", earlier)
+    return (grid.join(own, [*g, "region_id", "class_id"], "left").join(whole, [*g, "class_id"], "left")
+            .join(later.select(*g, "region_id", "class_id", F.lit(True).alias("found")), [*g, "region_id", "class_id"], "left")
+            .join(later.select(*g, F.lit(False).alias("known")).distinct(), g, "left")
+            .select(*g, "region_id", "class_id",
+                    (F.coalesce("own", F.lit(0.0)) / F.nullif("whole", F.lit(0.0))).alias("density"),
+                    F.coalesce("found", "known").alias("entered")))
+
+
 def standardize_index(df: DataFrame, value_col: str, group: Sequence[str],
                       out_col: str = "z") -> DataFrame:
     """Z-score ``value_col`` within ``group`` with the population deviation.

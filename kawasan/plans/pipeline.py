@@ -7,7 +7,7 @@ slice by slice.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -121,6 +121,34 @@ def resolve_addresses(addresses: DataFrame, landed: Landed,
     return resolve.union_resolved(*mapped)
 
 
+def resolution_accuracy(labelled: DataFrame, landed: Landed,
+                        options: ResolveOptions | None = None) -> DataFrame:
+    """Each labelled address with the place that resolution finds for it.
+
+    Only the address takes part in resolution.  ``method`` is the tier that
+    decided, null if none did; ``correct`` compares city and province with the
+    labels.  Stored geocoder answers that repeat a query and rank count once.
+    """
+    hits = landed.geocode_hits
+    hit = F.struct(*(c for c in hits.columns if c not in ("query", "hit_rank")))
+    hits = hits.groupBy("query", "hit_rank").agg(F.min_by(hit, "hit_id").alias("hit")).select("query", "hit_rank", "hit.*")
+    cleaned = materialize(labelled.select("address_id", F.col("city").alias("true_city"), F.col("province").alias("true_province"),
+                                          clean_address(F.col("address")).alias("address")))
+    addresses = drop_foreign_addresses(cleaned.select("address").distinct())
+    found = resolve_addresses(addresses, replace(landed, geocode_hits=hits), options)
+    right = (F.col("city") == F.col("true_city")) & (F.col("province") == F.col("true_province"))
+    return (cleaned.join(found, "address", "left")
+            .select("address_id", "true_city", "true_province", "city", "province", "method",
+                    F.coalesce(right, F.lit(False)).alias("correct")))
+
+
+def accuracy_by_method(judged: DataFrame) -> DataFrame:
+    """Addresses, and how many are resolved and right, per tier; null for all
+    addresses together, and ``none`` for the unresolved ones."""
+    return (judged.rollup(F.coalesce("method", F.lit("none")).alias("method"))
+            .agg(F.count("*").alias("addresses"), F.count("city").alias("resolved"), F.count_if("correct").alias("correct")))
+
+
 def resolve_registry_regions(recs: DataFrame, landed: Landed,
                              options: ResolveOptions | None = None) -> DataFrame:
     """Clean addresses, drop foreign ones and resolve the rest through the tiers.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from kawasan.functions import address as fa
 from kawasan.functions import records as fr
 from kawasan.functions.geocode import parse_display_name as parse_name
-from kawasan.operators import encode, filters, landings, publications, records, resolve
+from kawasan.operators import coinvention, encode, filters, landings, publications, records, resolve, subjects
 from kawasan.plans import pipeline
 from kawasan.session import materialize, scratch_dir
 from kawasan.sources import dictionaries, listings, registry, stage
@@ -375,6 +376,25 @@ def resolution_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return pipeline.resolution_coverage(resolved)
 
 
+def resolution_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The place found for each address whose place is known, and whether it is right."""
+    landed = replace(_landed(spark, base_dir), geocode_hits=_t(spark, base_dir, "address_geocodes"))
+    judged = pipeline.resolution_accuracy(_t(spark, base_dir, "labelled_addresses"), landed)
+    method = F.when(F.col("method") == "city_name", "name").otherwise(F.col("method"))
+    return judged.withColumn("method", method)
+
+
+def classify_publication_subjects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A subject class for every publication, learned from the classified ones."""
+    return subjects.classify_subjects(_t(spark, base_dir, "subject_publications"))
+
+
+def co_invention_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Patents per year with inventors in both of two provinces."""
+    return coinvention.co_invention_links(*(_t(spark, base_dir, name) for name in (
+        "patent_hits", "registry_responses", "postal_codes", "region_names")))
+
+
 # --- encoding --------------------------------------------------------------------
 
 def encode_region(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -50,23 +50,37 @@ HIT_TABLE = {PATENT: "patent_hits", TRADEMARK: "trademark_hits"}
 
 def response_file_schema(dimension: str) -> T.StructType:
     """Schema of one landed response document: ``total`` and ``hits[]._source``."""
+    source = T.StructType([T.StructField("response_id", T.LongType()), *SOURCE_SCHEMAS[dimension].fields])
     return T.StructType([
         T.StructField("total", T.StructType([T.StructField("value", T.LongType())])),
         T.StructField("hits", T.ArrayType(T.StructType([
-            T.StructField("_source", SOURCE_SCHEMAS[dimension])]))),
+            T.StructField("_id", T.LongType()), T.StructField("_source", source)]))),
     ])
 
 
+def write_response_files(documents: DataFrame, path: str) -> None:
+    """Store response documents as JSON Lines, in a folder per dimension and year.
+
+    ``documents`` has ``dimension``, ``year`` and the fields of the document.  A
+    slice that is written again replaces its documents; others stay.  Nulls are
+    left out of the JSON text and read back as nulls.
+    """
+    (documents.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("dimension", "year").json(path))
+
+
 def read_response_files(spark: SparkSession, path: str, dimension: str,
-                        multi_line: bool = True) -> DataFrame:
-    """Read landed response JSON with a declared schema; one row per hit source.
+                        multi_line: bool = False) -> DataFrame:
+    """Read stored response documents with a declared schema; one row per hit.
 
-    ``multi_line`` reads one pretty-printed document per file; JSON Lines
-    (one document per line, as ``land_raw_responses`` writes) needs False.
+    Returns ``dimension``, ``year``, ``hit_id`` and the fields of the hit's source.
+    ``multi_line`` reads one pretty-printed document per file.
     """
-    docs = (spark.read.schema(response_file_schema(dimension))
-            .option("multiLine", multi_line).json(path))
-    return docs.select(F.explode("hits").alias("hit")).select("hit._source.*")
+    schema = T.StructType([*response_file_schema(dimension).fields,
+                           T.StructField("dimension", T.StringType()), T.StructField("year", T.IntegerType())])
+    docs = spark.read.schema(schema).option("multiLine", multi_line).json(path).where(F.col("dimension") == dimension)
+    return (docs.select("dimension", "year", F.explode("hits").alias("hit"))
+            .select("dimension", "year", F.col("hit._id").alias("hit_id"), "hit._source.*"))
 
 
 def scan_registry_hits(hits: DataFrame, dimension: str) -> DataFrame:
