@@ -7,14 +7,11 @@ their joint shingles.  Each set is reduced to the minima of many hash functions:
 2. Minima are cut into bands; documents that agree in a whole band meet in a
    bucket.  All members are compared with the bucket's first document, so a
    large group of copies costs as many pairs as it has members.
-3. Buckets with members of different components are searched again, from the
-   member with the fewest shingles of its own, which is nearest to all others.
-4. Only members that are still in different components are then compared with
-   each other.  A shingle that no other of them holds can be in no overlap, so a
-   copy with too many changes of its own is ruled out against all at once.
-5. Each pair is first judged by the four low bits of its minima: the share that
-   is equal, corrected for chance agreement, estimates the likeness.  Pairs
-   near or above the threshold are confirmed on their full sets.
+3. Members that are still in different components are then compared with each
+   other on their full sets, one block of texts with another.
+4. A pair from the second step is first judged by the four low bits of its minima:
+   the share that is equal, corrected for chance agreement, estimates the likeness.
+   Pairs near or above the threshold are confirmed on their full sets.
 """
 
 from __future__ import annotations
@@ -38,6 +35,8 @@ MINIMA = BANDS * ROWS
 # Sets are linked when 100 * shared shingles >= PERCENT * joint shingles.
 PERCENT = 75
 BITS = 4
+# Texts of one bucket that are compared at once with as many others.
+BLOCK = 64
 # At the threshold the estimate has a standard error of 0.03; pairs are dropped
 # only when it lies five such errors below.
 ESTIMATE_MARGIN = 0.15
@@ -97,22 +96,6 @@ def may_link(a: str, b: str) -> Column:
         estimate(F.col(f"{a}.bits"), F.col(f"{b}.bits")) >= PERCENT / 100 - ESTIMATE_MARGIN)
 
 
-def lone_shingles(texts: DataFrame) -> DataFrame:
-    """(id, lone): how many shingles of each text no other text of the table holds."""
-    found = add_from_text(texts, lambda: lambda part: ([s.view(np.int64) for s in shingle_sets(part)],),
-                          "shingles array<long>", ["id"])
-    return found.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle") \
-        .agg(F.min("id").alias("id"), F.count("*").alias("holders")).where("holders = 1") \
-        .groupBy("id").agg(F.count("*").alias("lone"))
-
-
-def may_overlap(a: str, b: str) -> Column:
-    """Whether the shingles that two sets can share are enough to link them."""
-    size_a, size_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    most = F.least(size_a - F.col(f"{a}.lone"), size_b - F.col(f"{b}.lone"))
-    return 100 * most >= PERCENT * (size_a + size_b - most)
-
-
 def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are alike enough."""
     first = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
@@ -138,6 +121,47 @@ def still_apart(crowded: DataFrame, roots: DataFrame) -> DataFrame:
     return materialize(placed.join(mixed.select("key"), "key"))
 
 
+def blocks(members: DataFrame, texts: DataFrame, name: str) -> DataFrame:
+    """The members of each bucket with their texts, in lists of about ``BLOCK``."""
+    counts = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    return members.join(counts, "key").join(texts, "id") \
+        .groupBy("key", F.pmod(F.xxhash64("id"), F.col("parts")).alias("part")) \
+        .agg(F.collect_list(F.struct("id", "root", "text")).alias(name)).drop("part")
+
+
+def links_across(apart: DataFrame, texts: DataFrame) -> DataFrame:
+    """The links (a, b) between members of one bucket that are in different components.
+
+    All but the members of a bucket's largest component are compared with every
+    member, one block of texts with another, so that only links become rows.
+    """
+    largest = apart.groupBy("key", "root").agg(F.count("*").alias("members")) \
+        .groupBy("key").agg(F.max_by("root", F.struct("members", "root")).alias("main"))
+    few = apart.join(largest, "key").where("root != main").drop("main")
+    schema = apart.select(F.col("id").alias("a"), F.col("id").alias("b")).schema
+
+    def compare(batches):
+        for batch in batches:
+            found = []
+            for row in range(len(batch)):
+                some, every = batch.column(0)[row].as_py(), batch.column(1)[row].as_py()
+                sets = shingle_sets([member["text"] for member in every])
+                sizes = np.array([len(s) for s in sets])
+                values, place = np.unique(np.concatenate(sets), return_inverse=True)
+                starts = np.cumsum(sizes) - sizes
+                for member, own in zip(some, shingle_sets([member["text"] for member in some])):
+                    shared = np.add.reduceat(np.isin(values, own, assume_unique=True)[place].astype(np.int64), starts)
+                    for other in np.flatnonzero(100 * shared >= PERCENT * (len(own) + sizes - shared)).tolist():
+                        if every[other]["root"] != member["root"]:
+                            found.append(sorted((member["id"], every[other]["id"])))
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)], ["a", "b"])
+
+    from pyspark.sql.pandas.types import to_arrow_type
+    kinds = [to_arrow_type(field.dataType) for field in schema]
+    return blocks(few, texts, "some").join(blocks(apart, texts, "every"), "key").select("some", "every") \
+        .mapInArrow(compare, schema).distinct()
+
+
 def find_near_duplicates(docs: DataFrame, id: str = "doc_id") -> DataFrame:
     """One row per document: its id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -162,35 +186,12 @@ def find_near_duplicates(docs: DataFrame, id: str = "doc_id") -> DataFrame:
                         .join(involved, "id", "left_semi"))
     marks = materialize(drawn.select("id", "n_shingles", "bits").join(involved, "id", "left_semi"))
 
-    def link(pairs: DataFrame, marks: DataFrame, *checks) -> DataFrame:
-        """The pairs (a, b) that pass the checks on their marks and are alike on their full sets."""
-        likely = pairs.distinct().join(marks.alias("x"), F.col("a") == F.col("x.id")) \
-            .join(marks.alias("y"), F.col("b") == F.col("y.id"))
-        for check in checks:
-            likely = likely.where(check("x", "y"))
-        return confirm(likely.select("a", "b"), texts)
-
-    spokes = crowded.where("id > center").select(F.col("center").alias("a"), F.col("id").alias("b"))
-    links = materialize(link(spokes, marks, may_link))
-    roots = connected_components(links)
-
-    apart = still_apart(crowded, roots)
-    unsettled = apart.select("id").distinct()
-    lone = lone_shingles(texts.join(unsettled, "id", "left_semi"))
-    marks = materialize(marks.join(unsettled, "id", "left_semi").join(lone, "id", "left").fillna(0, ["lone"]))
-    members = apart.join(marks.select("id", "lone"), "id")
-    hubs = members.groupBy("key").agg(F.min(F.struct("lone", "id", "root")).alias("hub"))
-    spokes = apart.join(hubs, "key").where("root != hub.root") \
-        .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
-    links = materialize(roots.toDF("a", "b").union(link(spokes, marks, may_overlap, may_link)))
-    roots = connected_components(links)
-
-    apart = materialize(still_apart(apart.select("key", "id"), roots).join(marks, "id"))
-    across = apart.alias("x").join(
-        apart.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
-        & (F.col("x.root") != F.col("y.root")) & may_overlap("x", "y") & may_link("x", "y")) \
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    more = materialize(confirm(across, texts))
+    spokes = crowded.where("id > center").select(F.col("center").alias("a"), F.col("id").alias("b")).distinct()
+    likely = spokes.join(marks.alias("x"), F.col("a") == F.col("x.id")) \
+        .join(marks.alias("y"), F.col("b") == F.col("y.id")).where(may_link("x", "y")).select("a", "b")
+    roots = connected_components(materialize(confirm(likely, texts)))
+
+    more = materialize(links_across(still_apart(crowded, roots).select("key", "id", "root"), texts))
     if not more.isEmpty():
         roots = connected_components(roots.toDF("a", "b").union(more))
 
