@@ -122,5 +122,5 @@ def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document stands elsewhere too, and a digest of the rest."""
     found = repeated_bytes.remove_repeated_bytes(documents(spark, folder))
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
-    return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
-                        F.sha2("kept", 256).alias("kept_sha256"))
+    return found.select("doc_id", F.col("n_bytes").cast("long"), n_removed.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
