@@ -164,6 +164,41 @@ def test_licenses_are_found_by_likeness(spark):
     assert found[0].dice == 1 and found[0].license_matches[0].first_line == 1
 
 
+def test_notices_are_found_inside_lines_and_longer_texts(spark):
+    mit = licenses.NOTICES["MIT"][-1]
+    texts = ["Copyright (c) 2020 Example Corp. All rights reserved.", "Copyright 2021 Jane Doe. Released under the MIT License.",
+             f"{words(1, 30)}\n{mit[:120]}", f"All rights reserved.\n\n{mit[:200]}\n{mit[200:]}\n{words(2, 30)}", "all rights"]
+    found = sorted(licenses.find_licenses(table(spark, texts)).collect(), key=lambda r: r.doc_id)
+    assert [r.license for r in found] == ["proprietary", "MIT", "MIT", "MIT", None]
+    assert [(m.license, m.first_line) for m in found[3].license_matches] == [("proprietary", 0), ("MIT", 2)]
+
+
+def test_notices_equal_a_comparison_of_every_window(spark):
+    rng = random.Random(3)
+    notices = {"a": ["k l m n o p q", "k l"], "b": ["l m k k l m n p o"], "c": ["q p o n"], "short": ["k"]}
+    texts = [" ".join(rng.choices("klmnopqx", k=rng.randrange(40))) for _ in range(300)]
+    templates = [(name, text.split()) for name, own in notices.items() for text in own if len(text.split()) > 1]
+
+    def brute(text):
+        own, found = text.split(), []
+        for name, template in templates:
+            pairs = set(zip(template, template[1:]))
+            for start in range(len(own) - 1):
+                part = own[start:start + len(template)]
+                window = set(zip(part, part[1:]))
+                dice = 2 * len(window & pairs) / (len(window) + len(pairs))
+                if tuple(part[:2]) in pairs and dice >= 0.8:
+                    found.append((-len(window & pairs), -dice, start, start + len(part), name))
+        kept = []
+        for match in sorted(found):
+            if all(match[3] <= other[2] or other[3] <= match[2] for other in kept):
+                kept.append(match)
+        return [(name, -dice) for _, dice, _, _, name in sorted(kept, key=lambda m: m[2])]
+
+    rows = licenses.find_licenses(table(spark, texts), notices).collect()
+    assert {r.doc_id: [(m.license, m.dice) for m in r.license_matches] for r in rows} == dict(enumerate(map(brute, texts)))
+
+
 def edited(text: str, seed: int, changes: int) -> str:
     rng, out = random.Random(seed), text.split()
     for _ in range(changes):
