@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -250,10 +251,46 @@ def test_toxic_expressions_are_recognised_by_their_stem(spark):
         return " ".join(out)
 
     rows = [(text(s, s % 4 == 0), int(s % 4 == 0)) for s in range(800)]
-    model = toxicity.fit_toxicity(spark.createDataFrame(rows + [(None, 1), ("x", None)], "text string, label int"))
-    fresh = table(spark, [text(s, s % 4 == 0) for s in range(2000, 2200)])
-    wrong = [r for r in toxicity.score_toxicity(fresh, model).collect() if (r.toxicity >= 0.5) != (r.doc_id % 4 == 0)]
-    assert len(wrong) <= 4
+    labelled = spark.createDataFrame(rows + [(None, 1), ("x", None)], "text string, label int")
+    model = toxicity.fit_toxicity(labelled)
+    fresh = table(spark, [text(s, s % 4 == 0) for s in range(2000, 2200)] + ["", None, "one"])
+    found = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(fresh, model).collect()}
+    assert sum((found[i] >= 0.5) != (i % 4 == 0) for i in range(200)) <= 4
+    assert found[200] == found[201] and len(found) == 203
+
+    # The size of the blocks in which the model is broadcast changes no score.
+    size = sum(len(block.value.code) for block in model.blocks)
+    split = toxicity.fit_toxicity(labelled, block_rows=size // 2)
+    assert len(split.blocks) > 1
+    assert {r.doc_id: r.toxicity for r in toxicity.score_toxicity(fresh, split, ["doc_id"]).collect()} == pytest.approx(found, abs=1e-4)
+
+
+def test_log_ratios_equal_the_definition(spark):
+    """Interpolated Kneser-Ney with a shared backoff, from plain counts."""
+    rng = random.Random(4)
+    counts = {bytes(rng.choices(b"ab ", k=toxicity.ORDER)): (rng.randrange(3), rng.randrange(1, 4)) for _ in range(150)}
+
+    def backoff(found, ending):
+        if not ending:
+            return 1 / 256
+        short = {}
+        for sequence in found:
+            short[sequence[1:]] = short.get(sequence[1:], 0) + 1
+        near = [n for other, n in short.items() if other[:-1] == ending[:-1]]
+        return (short[ending] - 0.9 + 0.9 * len(near) * backoff(list(short), ending[1:])) / sum(near)
+
+    def logs(sequence, side):
+        near = [n[side] for other, n in counts.items() if other[:-1] == sequence[:-1]]
+        left = 0.9 * sum(n > 0 for n in near) / sum(near) if sum(near) else 1
+        own = max(counts[sequence][side] - 0.9, 0) / sum(near) if sum(near) else 0
+        return math.log(own + left * backoff(list(counts), sequence[1:])), math.log(left)
+
+    rows = [(int.from_bytes(sequence), *n) for sequence, n in counts.items()]
+    found = toxicity.log_ratios(spark.createDataFrame(rows, "gram long, toxic long, ordinary long")).collect()
+    assert len(found) == len(counts)
+    for row in found:
+        toxic, ordinary = (logs(row.gram.to_bytes(toxicity.ORDER), side) for side in (0, 1))
+        assert (row.ratio, row.unseen) == pytest.approx((toxic[0] - ordinary[0], toxic[1] - ordinary[1]), abs=1e-5)
 
 
 def test_close_languages_are_told_apart(spark):
