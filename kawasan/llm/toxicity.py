@@ -37,7 +37,7 @@ WEIGHED = 20_000
 STRONGEST = 8
 REMEMBERED_WORDS = 300_000
 # Byte sequences in one broadcast block, 16 bytes each.
-BLOCK_ROWS = 2_000_000
+BLOCK_ROWS = 1_000_000
 
 
 def grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +88,7 @@ def over_context(value: Column) -> Column:
 def shared_backoff(found: DataFrame, order: int) -> DataFrame:
     """(gram, backoff) of the last ``order`` bytes of distinct sequences: the
     probability of the last byte by the pooled continuation counts."""
-    short = found.groupBy(F.col("gram").bitwiseAND((1 << 8 * order) - 1).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
+    short = materialize(found.groupBy(F.col("gram").bitwiseAND((1 << 8 * order) - 1).alias("gram")).agg(F.count(F.lit(1)).alias("n")))
     total = over_context(F.col("n"))
     own = short.select("gram", ((F.col("n") - DISCOUNT) / total).alias("own"), (DISCOUNT * over_context(F.lit(1)) / total).alias("left"))
     if order == 1:
@@ -97,23 +97,24 @@ def shared_backoff(found: DataFrame, order: int) -> DataFrame:
 
 
 def with_backoff(rows: DataFrame, found: DataFrame, order: int) -> DataFrame:
+    """Add to each sequence the backoff of its last ``order`` bytes, by the distinct sequences of ``found``."""
     lower = shared_backoff(found, order).withColumnRenamed("gram", "ending")
-    return rows.withColumn("ending", F.col("gram").bitwiseAND((1 << 8 * order) - 1)).join(lower, "ending")
+    return rows.withColumn("ending", F.col("gram").bitwiseAND((1 << 8 * order) - 1)).join(lower, "ending").drop("ending")
 
 
 def log_ratios(counts: DataFrame) -> DataFrame:
-    """(gram, ratio, unseen) from (gram, toxic, ordinary): the log-likelihood ratio,
+    """(gram, ratio, unseen) from (gram, toxic, ordinary, backoff): the log-likelihood ratio,
     toxic over ordinary, of a sequence's last byte, and of any byte never counted
     after the same context, which differs only in what is left to the backoff."""
     rows = counts.where("toxic + ordinary > 0")
-    columns = ["gram"]
+    columns = ["gram", "backoff"]
     for name in ("toxic", "ordinary"):
         total = over_context(F.col(name))
         kinds = over_context((F.col(name) > 0).cast("int"))
         columns += [F.when(total > 0, F.greatest(F.col(name) - DISCOUNT, F.lit(0)) / total).otherwise(0).alias(f"{name}_own"),
                     F.when(total > 0, DISCOUNT * kinds / total).otherwise(1).alias(f"{name}_left")]
     logs = [F.log(F.col(f"{name}_own") + F.col(f"{name}_left") * F.col("backoff")) for name in ("toxic", "ordinary")]
-    return with_backoff(rows.select(*columns), rows, ORDER - 1).select(
+    return rows.select(*columns).select(
         "gram", (logs[0] - logs[1]).cast("float").alias("ratio"),
         (F.log("toxic_left") - F.log("ordinary_left")).cast("float").alias("unseen"))
 
@@ -229,7 +230,8 @@ def fit_toxicity(labelled: DataFrame, block_rows: int = BLOCK_ROWS, weighed: int
     rows = labelled.select("text", F.col("label").cast("int").alias("label")).where("text is not null and label in (0, 1)") \
         .withColumn("held", F.pmod(F.xxhash64("text"), F.lit(4)) == 0)
     counts = materialize(gram_counts(rows))
-    seen = counts.select("gram", F.col("seen_toxic").alias("toxic"), F.col("seen_ordinary").alias("ordinary"))
+    counts = materialize(with_backoff(counts, counts, ORDER - 1))
+    seen = counts.select("gram", "backoff", F.col("seen_toxic").alias("toxic"), F.col("seen_ordinary").alias("ordinary"))
     sides = seen.agg(F.sum("toxic"), F.sum("ordinary")).first()
     if not all(sides):
         return None

@@ -286,7 +286,8 @@ def test_log_ratios_equal_the_definition(spark):
         return math.log(own + left * backoff(list(counts), sequence[1:])), math.log(left)
 
     rows = [(int.from_bytes(sequence), *n) for sequence, n in counts.items()]
-    found = toxicity.log_ratios(spark.createDataFrame(rows, "gram long, toxic long, ordinary long")).collect()
+    table = spark.createDataFrame(rows, "gram long, toxic long, ordinary long")
+    found = toxicity.log_ratios(toxicity.with_backoff(table, table, toxicity.ORDER - 1)).collect()
     assert len(found) == len(counts)
     for row in found:
         toxic, ordinary = (logs(row.gram.to_bytes(toxicity.ORDER), side) for side in (0, 1))
