@@ -351,12 +351,11 @@ def run_slices(landed: Landed, count_path: str, complexity_path: str,
     """
     spark = landed.encoder_nodes.sparkSession
     facts = materialize(all_facts(landed, options, slices, with_listings))
-    covered = slices
-    if covered is None:
-        stored = {*stored_slices(spark, count_path), *stored_slices(spark, complexity_path)}
-        emptied = stored.intersection(landed_slices(landed, with_listings)) if stored else []
-        covered = [*emptied, *((r["dimension"], r["year"])
-                               for r in facts.select(*KEYS).distinct().collect())]
+    stored = {*stored_slices(spark, count_path), *stored_slices(spark, complexity_path)}
+    if stored:
+        stored &= set(landed_slices(landed, with_listings) if slices is None else slices)
+    covered = [*stored, *((r["dimension"], r["year"])
+                          for r in facts.select(*KEYS).distinct().collect())]
     wanted = spark.createDataFrame(covered, "dimension string, year int")
     counts = with_requested_slices(materialize(count_report(facts)), wanted)
     complexity = with_requested_slices(materialize(complexity_report(facts)), wanted, levels=True)

@@ -500,11 +500,12 @@ def get_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_trademark_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the landed trademark hits to de-duplicated records; read the sink."""
-    from kawasan.streaming.records import start_trademark_records
+    from kawasan.streaming.records import landed_stream, start_trademark_records
     folder = _run_folder(spark, "trademark-stream")
     sink = os.path.join(folder, "records")
     query = start_trademark_records(spark, table_glob(base_dir, "trademark_hits"),
-                                    _t(spark, base_dir, "registry_responses"),
+                                    landed_stream(spark, table_glob(base_dir, "registry_responses"),
+                                                  _t(spark, base_dir, "registry_responses").schema),
                                     sink, os.path.join(folder, "checkpoint"))
     query.awaitTermination()
     return spark.read.parquet(sink)
@@ -520,8 +521,9 @@ def refresh_reports_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         LandingFolder(table_glob(base_dir, "patent_hits")),
         LandingFolder(table_glob(base_dir, "trademark_hits")),
         LandingFolder(table_glob(base_dir, "publication_lines")),
-        _t(spark, base_dir, "registry_responses"),
+        LandingFolder(table_glob(base_dir, "registry_responses")),
         lambda: _landed(spark, base_dir),
-        counts, complexity, os.path.join(folder, "checkpoint"), with_listings=True)
+        counts, complexity, os.path.join(folder, "checkpoint"),
+        listings=LandingFolder(table_glob(base_dir, "listing_pages")))
     query.awaitTermination()
     return spark.read.parquet(complexity)

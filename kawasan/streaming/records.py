@@ -38,13 +38,15 @@ def landed_schema(spark: SparkSession, landing_dir: str, file_glob: str | None =
 def trademark_record_stream(hits: DataFrame, responses: DataFrame) -> DataFrame:
     """Streaming registry records of landed trademark hits, de-duplicated.
 
-    Each hit is projected and filtered as in batch; the slice year comes from a
-    stream-static join with the responses.  ``dropDuplicates`` keeps every
-    distinct whole record in the state store, so arrival order and late copies
-    never change the result (no watermark may drop a late copy's state).
+    Each hit is projected and filtered as in batch; the slice year comes from its
+    response.  Where ``responses`` is a stream too, a hit that lands before its
+    response waits for it in the state store.  ``dropDuplicates`` keeps every
+    distinct whole record there, so arrival order and late copies never change
+    the result (no watermark may drop a late row's state).
     """
-    years = small(responses.select("response_id",
-                                   registry.keyword_year(F.col("keyword")).alias("year")))
+    years = responses.select("response_id", registry.keyword_year(F.col("keyword")).alias("year"))
+    if not responses.isStreaming:
+        years = small(years)
     recs = records.filter_complete_records(
         records.registry_records(hits, registry.TRADEMARK, "response_id"))
     cols = ["dimension", "year", *records.RECORD_COLUMNS]
@@ -60,6 +62,8 @@ def start_trademark_records(spark: SparkSession, landing_dir: str, responses: Da
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream writing new distinct records to a Parquet sink.
 
+    ``responses`` is a table that is complete before its hits land, or a stream
+    of responses (``landed_stream``) where it is not.
     The checkpoint holds the source offsets and the de-duplication state, and
     the file sink commits each batch exactly once, so a restart resumes
     without losing or doubling records.

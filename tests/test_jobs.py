@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -125,17 +126,33 @@ def test_refresh_stream_final_state_equals_full_run(spark, landed, tmp_path):
     from kawasan.streaming.refresh import LandingFolder, refresh_reports
 
     full_counts, full_complexity = str(tmp_path / "fc"), str(tmp_path / "fx")
-    pipeline.run_slices(landed, full_counts, full_complexity)
-    folders = {}
-    for name in ("patent_hits", "trademark_hits", "publication_lines"):
-        folder = tmp_path / f"land-{name}"
-        getattr(landed, name).repartition(2).write.parquet(str(folder))
-        folders[name] = LandingFolder(str(folder))
+    pipeline.run_slices(landed, full_counts, full_complexity, with_listings=True)
+    names = ("patent_hits", "trademark_hits", "publication_lines", "registry_responses",
+             "listing_pages")
+    paths = {name: str(tmp_path / f"land-{name}") for name in names}
     counts, complexity = str(tmp_path / "c"), str(tmp_path / "x")
-    query = refresh_reports(spark, folders["patent_hits"], folders["trademark_hits"],
-                            folders["publication_lines"], landed.registry_responses,
-                            lambda: landed, counts, complexity, str(tmp_path / "ckpt"))
-    query.awaitTermination()
+
+    def land(name, rows):
+        rows.repartition(2).write.mode("append").parquet(paths[name])
+
+    def run():
+        def load():
+            return replace(landed, **{name: spark.read.parquet(paths[name]) for name in names})
+        refresh_reports(spark, *(LandingFolder(paths[name]) for name in names[:4]), load,
+                        counts, complexity, str(tmp_path / "ckpt"),
+                        listings=LandingFolder(paths["listing_pages"])).awaitTermination()
+        return spark.read.parquet(counts).count()
+
+    # All hits land first, with a few of the responses; a restarted stream gets the rest.
+    early = F.pmod("response_id", F.lit(10)) == 0
+    for name in names[:3]:
+        land(name, getattr(landed, name))
+    land("registry_responses", landed.registry_responses.where(early))
+    land("listing_pages", landed.listing_pages.limit(0))
+    first = run()
+    land("registry_responses", landed.registry_responses.where(~early))
+    land("listing_pages", landed.listing_pages)
+    assert first < run()
     assert spark_rows(spark.read.parquet(counts)) == spark_rows(spark.read.parquet(full_counts))
     got = canonical_rows([tuple(r) for r in spark.read.parquet(complexity).collect()])
     want = canonical_rows([tuple(r) for r in spark.read.parquet(full_complexity).collect()])

@@ -12,7 +12,7 @@ from helpers import spark_rows
 from kawasan.plans import pipeline, queries
 from kawasan.sources import stage
 from kawasan.sources.tables import table_glob
-from kawasan.streaming.records import start_trademark_records
+from kawasan.streaming.records import landed_stream, start_trademark_records
 
 WRITERS = {
     "land_raw_responses": "", "land_registry_responses": "", "aggregate_patent_records": "",
@@ -115,3 +115,23 @@ def test_record_stream_restarts_on_a_table_stored_as_a_folder(spark, landed, tmp
     whole = pipeline.aggregate_registry(landed).where("dimension = 'trd'")
     assert 0 < first < streamed.count()
     assert spark_rows(streamed) == spark_rows(whole.select(*streamed.columns))
+
+
+def test_hits_wait_for_responses_that_land_later(spark, landed, tmp_path):
+    folder, sink, checkpoint = (str(tmp_path / name) for name in ("responses", "sink", "checkpoint"))
+    hits = str(tmp_path / "hits")
+    landed.trademark_hits.write.parquet(hits)
+    early = F.pmod("response_id", F.lit(2)) == 0
+
+    def run():
+        responses = landed_stream(spark, folder, landed.registry_responses.schema)
+        start_trademark_records(spark, hits, responses, sink, checkpoint).awaitTermination()
+        return spark.read.parquet(sink)
+
+    landed.registry_responses.where(early).write.parquet(folder)
+    first = run().count()
+    landed.registry_responses.where(~early).write.mode("append").parquet(folder)
+    streamed = run()
+    whole = pipeline.aggregate_registry(landed).where("dimension = 'trd'")
+    assert 0 < first < streamed.count()
+    assert spark_rows(streamed) == spark_rows(whole.select(*streamed.columns))
