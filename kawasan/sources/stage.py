@@ -74,33 +74,55 @@ def path_lineage(lines: DataFrame) -> DataFrame:
                     dept.isNotNull().alias("is_university")))
 
 
-def replace_slices(rows: DataFrame, path: str, keys, fmt: str = "parquet") -> None:
+# Marks the one row that stands for a slice which a run left without records.
+EMPTIED = "slice_emptied"
+
+
+def replace_slices(rows: DataFrame, path: str, keys, fmt: str = "parquet",
+                   covered: DataFrame | None = None) -> None:
     """Write rows to one folder per slice (the values of ``keys``).
 
     Dynamic partition overwrite replaces the slices present in ``rows`` and
-    leaves all others as they are, so a rerun never doubles a slice.
+    leaves all others as they are, so a rerun never doubles a slice.  ``covered``
+    names all slices that the run covered: those without rows lose their old ones
+    and hold a single marked row, which ``read_slices`` leaves out.
     """
+    if covered is not None:
+        rows = materialize(rows)
+        gone = (covered.select(*keys).dropna().distinct()
+                .join(rows.select(*keys).distinct(), list(keys), "left_anti"))
+        rows = rows.unionByName(gone.withColumn(EMPTIED, F.lit(True)), allowMissingColumns=True)
     (rows.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*keys)
      .format(fmt).save(path))
 
 
-def store_slices(rows: DataFrame, path: str, keys, fmt: str = "parquet") -> DataFrame:
+def read_slices(spark: SparkSession, path: str, schema: T.StructType,
+                fmt: str = "parquet") -> DataFrame:
+    """The rows of all stored slices, in the column order of ``schema``."""
+    marked = T.StructType([*schema.fields, T.StructField(EMPTIED, T.BooleanType())])
+    stored = spark.read.schema(marked).format(fmt).load(path)
+    return stored.where(F.col(EMPTIED).isNull()).select(*schema.names)
+
+
+def store_slices(rows: DataFrame, path: str, keys, fmt: str = "parquet",
+                 covered: DataFrame | None = None) -> DataFrame:
     """``replace_slices``, then the stored table in the column order of ``rows``."""
-    replace_slices(rows, path, keys, fmt)
-    stored = rows.sparkSession.read.schema(rows.schema).format(fmt).load(path)
-    return stored.select(*rows.columns)
+    replace_slices(rows, path, keys, fmt, covered)
+    return read_slices(rows.sparkSession, path, rows.schema, fmt)
 
 
-def write_stage(records: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+def write_stage(records: DataFrame, path: str, fmt: str = "parquet",
+                covered: DataFrame | None = None) -> DataFrame:
     """Write records to folders per (dimension, year, outcome), replacing reruns.
 
-    Only the partitions present in ``records`` are replaced.  Nulls are written
-    as real nulls.  Returns one row per written partition with its row count.
+    Only the partitions present in ``records`` or named by ``covered`` are
+    replaced.  Nulls are written as real nulls.  Returns one row per partition
+    with records and their number.
     The records are materialized first, so the write and the count share them.
     """
     keys = ["dimension", "year", "outcome"]
     kept = materialize(records)
-    replace_slices(kept, path, keys, fmt)
+    replace_slices(kept, path, keys, fmt, covered)
     return kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))

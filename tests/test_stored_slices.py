@@ -49,6 +49,25 @@ def test_storing_one_slice_leaves_the_others_alone(spark, tmp_path):
     assert {f for f in before if "year=2001" in f} <= _files(path)
 
 
+@pytest.mark.parametrize("fmt", ["parquet", "json"])
+def test_a_rerun_that_finds_no_records_empties_its_slice(spark, tmp_path, fmt):
+    path = str(tmp_path / "out")
+    rows = spark.createDataFrame(
+        [("ptn", 2001, "kept", "a"), ("ptn", 2002, "kept", "b"), ("trd", 2001, "kept", None)],
+        "dimension string, year int, outcome string, value string")
+    covered = rows.where("year = 2002 or dimension = 'trd'")
+
+    def stored():
+        return sorted(map(tuple, stage.read_slices(spark, path, rows.schema, fmt).collect()))
+
+    assert stage.write_stage(rows, path, fmt).count() == 3
+    written = stage.write_stage(rows.where("dimension = 'trd'"), path, fmt, covered).collect()
+    assert [tuple(r) for r in written] == [("trd", 2001, "kept", 1)]
+    assert stored() == [("ptn", 2001, "kept", "a"), ("trd", 2001, "kept", None)]
+    stage.write_stage(rows.where("year = 2002"), path, fmt, covered)
+    assert stored() == [("ptn", 2001, "kept", "a"), ("ptn", 2002, "kept", "b")]
+
+
 def test_storing_no_rows_gives_an_empty_table(spark, tmp_path):
     rows = spark.createDataFrame([], "dimension string, year int, value string")
     stored = stage.store_slices(rows, str(tmp_path / "out"), ["dimension", "year"])
