@@ -81,12 +81,19 @@ def scan_dictionaries(spark: SparkSession, base_dir: str) -> DataFrame:
                                           _t(spark, base_dir, "postal_codes"))
 
 
+def _answered_slices(spark: SparkSession, base_dir: str, *dimensions: str) -> DataFrame:
+    """The (dimension, year) slices that registry responses cover, with records or without."""
+    responses = _t(spark, base_dir, "registry_responses").where(F.col("dimension").isin(*dimensions))
+    return responses.select("dimension", registry.keyword_year(F.col("keyword")).alias("year"))
+
+
 def land_raw_responses(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Responses that carry records, landed as JSON by slice and read back."""
     kept = registry.land_raw_responses(_t(spark, base_dir, "registry_responses"),
                                        _t(spark, base_dir, "patent_hits"),
                                        _t(spark, base_dir, "trademark_hits"))
-    return stage.store_slices(kept, path or _run_folder(spark, "raw-responses"), SLICE, "json")
+    return stage.store_slices(kept, path or _run_folder(spark, "raw-responses"), SLICE, "json",
+                              _answered_slices(spark, base_dir, registry.PATENT, registry.TRADEMARK))
 
 
 def land_registry_responses(spark: SparkSession, base_dir: str,
@@ -95,7 +102,8 @@ def land_registry_responses(spark: SparkSession, base_dir: str,
     hits = registry.land_registry_responses(_t(spark, base_dir, "registry_responses"),
                                             _t(spark, base_dir, "patent_hits"),
                                             _t(spark, base_dir, "trademark_hits"))
-    return stage.store_slices(hits, path or _run_folder(spark, "landed-hits"), SLICE)
+    return stage.store_slices(hits, path or _run_folder(spark, "landed-hits"), SLICE,
+                              covered=_answered_slices(spark, base_dir, registry.PATENT, registry.TRADEMARK))
 
 
 def registry_crawl_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,8 +122,10 @@ def application_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Aggregated registry records of both dimensions written to stage folders."""
     recs = pipeline.aggregate_registry(_landed(spark, base_dir))
-    return stage.write_stage(recs.withColumn("outcome", F.lit("aggregated")),
-                             _run_folder(spark, "stage"))
+    covered = _answered_slices(spark, base_dir, registry.PATENT, registry.TRADEMARK)
+    outcome = F.lit("aggregated")
+    return stage.write_stage(recs.withColumn("outcome", outcome), _run_folder(spark, "stage"),
+                             covered=covered.withColumn("outcome", outcome))
 
 
 # --- records -----------------------------------------------------------------
@@ -149,7 +159,8 @@ def aggregate_patent_records(spark: SparkSession, base_dir: str,
     recs = records.aggregate_registry_records(_t(spark, base_dir, "patent_hits"),
                                               _t(spark, base_dir, "registry_responses"),
                                               registry.PATENT)
-    return stage.store_slices(recs, path or _run_folder(spark, "patent-records"), SLICE)
+    return stage.store_slices(recs, path or _run_folder(spark, "patent-records"), SLICE,
+                              covered=_answered_slices(spark, base_dir, registry.PATENT))
 
 
 def aggregate_trademark_records(spark: SparkSession, base_dir: str,
@@ -158,7 +169,8 @@ def aggregate_trademark_records(spark: SparkSession, base_dir: str,
     recs = records.aggregate_registry_records(_t(spark, base_dir, "trademark_hits"),
                                               _t(spark, base_dir, "registry_responses"),
                                               registry.TRADEMARK)
-    return stage.store_slices(recs, path or _run_folder(spark, "trademark-records"), SLICE)
+    return stage.store_slices(recs, path or _run_folder(spark, "trademark-records"), SLICE,
+                              covered=_answered_slices(spark, base_dir, registry.TRADEMARK))
 
 
 def select_registry_slice(spark: SparkSession, base_dir: str) -> DataFrame:

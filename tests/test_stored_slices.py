@@ -79,6 +79,19 @@ def landed(spark, sf_small):
     return pipeline.Landed.read(spark, sf_small)
 
 
+def test_a_job_drops_the_old_rows_of_a_year_without_hits(spark, sf_small, tmp_path):
+    path, changed = str(tmp_path / "out"), tmp_path / "changed"
+    before = queries.aggregate_patent_records(spark, sf_small, path).groupBy("year").count().collect()
+    year = min(r.year for r in before)
+    responses = spark.read.parquet(os.path.join(sf_small, "registry_responses.parquet"))
+    gone = responses.where(F.right("keyword", F.lit(4)).cast("int") == year).select("response_id")
+    hits = spark.read.parquet(os.path.join(sf_small, "patent_hits.parquet"))
+    responses.write.parquet(str(changed / "registry_responses.parquet"))
+    hits.join(gone, "response_id", "left_anti").write.parquet(str(changed / "patent_hits.parquet"))
+    after = queries.aggregate_patent_records(spark, str(changed), path).groupBy("year").count().collect()
+    assert {r.year for r in after} == {r.year for r in before} - {year}
+
+
 def test_a_slice_run_resolves_only_its_own_addresses(spark, landed, monkeypatch):
     everything = pipeline.aggregate_registry(landed)
     target = everything.groupBy("dimension", "year").count().orderBy(
