@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kawasan import LEVELS
 from kawasan.functions.address import clean_address
-from kawasan.operators import encode, publications, records, resolve, specialization, totals
+from kawasan.operators import complexity, encode, publications, records, resolve, specialization, totals
 from kawasan.operators.filters import drop_foreign_addresses
 from kawasan.plans import reports
 from kawasan.sources import listings, registry, stage
@@ -289,6 +289,24 @@ def labelled_publication_report(landed: Landed) -> DataFrame:
                     "class_id", "class", F.col("total").cast("decimal(13,2)").alias("total")))
 
 
+def labelled_complexity_report(landed: Landed) -> DataFrame:
+    """Complexity of each region's research and of each subject class, per year
+    and level, with labels.  ``side`` tells regions from classes."""
+    nodes = landed.encoder_nodes
+    resolved = resolve_publications(publication_lines(landed), landed)
+    pairs = materialize(specialization.specialization_matrix(
+        totals.regional_totals(publication_facts(resolved, nodes), ["year"]), ["year"]))
+
+    def scored(index: DataFrame, side: str, kind, value: str) -> DataFrame:
+        return index.select("year", "level", F.lit(side).alias("side"), kind.alias("kind"),
+                            F.col(f"{side}_id").alias("id"), F.col(value).alias("value"), "status")
+
+    scores = scored(complexity.kci(pairs), "region", F.col("level"), "kci").unionByName(
+        scored(complexity.ipci(pairs), "class", F.lit("kri_class2"), "ipci"))
+    return (scores.join(small(nodes.select("kind", "id", "label")), ["kind", "id"])
+            .select("year", "level", "side", F.col("id").cast("int").alias("id"), "label", "value", "status"))
+
+
 def complexity_report(facts: DataFrame) -> DataFrame:
     """Complexity report rows per (slice, level)."""
     pairs = materialize(
@@ -374,13 +392,18 @@ def _stored_report(spark: SparkSession, path: str, year: int, dimension_name: st
                         & (F.col("year") == year))
 
 
-def get_visualization(spark: SparkSession, path: str, year: int,
-                      dimension_name: str) -> DataFrame:
+def get_visualization(spark: SparkSession, path: str, year: int, dimension_name: str,
+                      nodes: DataFrame | None = None) -> DataFrame:
     """The stored count report of one slice (partition-pruned read; empty if
-    absent).  ``dimension_name`` is patent, trademark or publication."""
-    return _stored_report(spark, path, year, dimension_name)
-
-
-def get_analysis(spark: SparkSession, path: str, year: int, dimension_name: str) -> DataFrame:
-    """The stored complexity report rows of one slice, one per level."""
-    return _stored_report(spark, path, year, dimension_name)
+    absent).  ``dimension_name`` is patent, trademark or publication.  With the
+    encoder's ``nodes``, every region and class carries its label."""
+    report = _stored_report(spark, path, year, dimension_name)
+    return report if nodes is None else reports.label_visualization(report, nodes)
+
+
+def get_analysis(spark: SparkSession, path: str, year: int, dimension_name: str,
+                 nodes: DataFrame | None = None) -> DataFrame:
+    """The stored complexity report rows of one slice, one per level; with the
+    encoder's ``nodes``, every region and class carries its label."""
+    report = _stored_report(spark, path, year, dimension_name)
+    return report if nodes is None else reports.label_analysis(report, nodes)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from kawasan.functions import address as fa
 from kawasan.functions import records as fr
 from kawasan.functions.geocode import parse_display_name as parse_name
-from kawasan.operators import coinvention, encode, filters, landings, publications, records, resolve, subjects
-from kawasan.plans import pipeline
+from kawasan.operators import coinvention, encode, filters, landings, publications, records, resolve, subjects, trends
+from kawasan.plans import pipeline, reports
 from kawasan.session import materialize, scratch_dir
 from kawasan.sources import dictionaries, listings, registry, stage
 from kawasan.sources.tables import read_table, table_glob
@@ -259,6 +260,11 @@ def map_department(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("afil_id", "dept_id", "title", "year", "class"))
 
 
+def _published_years(spark, base_dir):
+    """The years that landed publication lines cover."""
+    return publications.publication_rows(_t(spark, base_dir, "publication_lines")).select("year")
+
+
 def resolve_publication_regions(spark: SparkSession, base_dir: str,
                                 path: str | None = None) -> DataFrame:
     """Publications with their place and subject, stored as one table of mapped
@@ -266,8 +272,10 @@ def resolve_publication_regions(spark: SparkSession, base_dir: str,
     landed = _landed(spark, base_dir)
     out = pipeline.resolve_publications(landed.publication_lines, landed).select(
         *publications.PUBLICATION_COLUMNS, "city", "province", "class", "outcome")
+    outcomes = F.explode(F.array(F.lit("mapped"), F.lit("failed"))).alias("outcome")
     return stage.store_slices(out, path or _run_folder(spark, "resolved-publications"),
-                              ["outcome", "year"])
+                              ["outcome", "year"],
+                              covered=_published_years(spark, base_dir).select("year", outcomes))
 
 
 # --- addresses -----------------------------------------------------------------
@@ -463,7 +471,28 @@ def labelled_publication_report(spark: SparkSession, base_dir: str,
     """How much each region published in each subject class, with readable
     labels, stored by year and read back."""
     report = pipeline.labelled_publication_report(_landed(spark, base_dir))
-    return stage.store_slices(report, path or _run_folder(spark, "publication-report"), ["year"])
+    return stage.store_slices(report, path or _run_folder(spark, "publication-report"), ["year"],
+                              covered=_published_years(spark, base_dir))
+
+
+def labelled_complexity_report(spark: SparkSession, base_dir: str,
+                               path: str | None = None) -> DataFrame:
+    """How complex each region's research and each subject class is, with
+    readable labels, stored by year and read back."""
+    report = pipeline.labelled_complexity_report(_landed(spark, base_dir))
+    return stage.store_slices(report, path or _run_folder(spark, "research-complexity"), ["year"],
+                              covered=_published_years(spark, base_dir))
+
+
+def growth_decomposition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each region's yearly change in publications: national growth, mix of classes, own part."""
+    return trends.growth_decomposition(
+        materialize(pipeline.labelled_publication_report(_landed(spark, base_dir))))
+
+
+def citation_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each institution's publications are cited, also against their years' papers."""
+    return trends.citation_impact(_publications(spark, base_dir))
 
 
 def run_all_slices(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -489,23 +518,38 @@ def replace_year_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored
 
 
-def _latest_stored(spark, base_dir, writer, reader):
+def _latest_reports(spark, base_dir, writer, reader, label):
+    """Each dimension's latest report, computed for that year alone, stored and served."""
     path = _run_folder(spark, "served-report")
     landed = _landed(spark, base_dir)
-    patents = pipeline.landed_slices(landed, dimension=registry.PATENT)
-    facts = pipeline.all_facts(landed, slices=patents)
-    latest = pipeline.store_and_read(writer(facts), path).agg(F.max("year")).first()[0]
-    return reader(spark, path, latest if latest is not None else 0, "patent")
+    years = {name: [] for name in pipeline.DIMENSION_NAMES}
+    names = {dimension: name for name, dimension in pipeline.DIMENSION_NAMES.items()}
+    for dimension, year in pipeline.landed_slices(landed):
+        years[names[dimension]].append(year)
+    latest = {}
+    while pending := {name: left.pop() for name, left in years.items() if left and name not in latest}:
+        slices = [(pipeline.DIMENSION_NAMES[name], year) for name, year in pending.items()]
+        stored = pipeline.store_and_read(writer(pipeline.all_facts(landed, slices=slices)), path)
+        found = {tuple(row) for row in stored.select(*SLICE).distinct().collect()}
+        # A latest year without usable records has no report; the year before is next.
+        latest |= {name: year for name, year in pending.items()
+                   if (pipeline.DIMENSION_NAMES[name], year) in found}
+    if not latest:
+        return label(writer(pipeline.all_facts(landed, slices=[])), landed.encoder_nodes)
+    served = [reader(spark, path, year, name, landed.encoder_nodes) for name, year in latest.items()]
+    return reduce(DataFrame.unionByName, served)
 
 
 def get_visualization(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored count report of the latest patent year."""
-    return _latest_stored(spark, base_dir, pipeline.count_report, pipeline.get_visualization)
+    """The stored count report of each dimension's latest year, with labels."""
+    return _latest_reports(spark, base_dir, pipeline.count_report, pipeline.get_visualization,
+                           reports.label_visualization)
 
 
 def get_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored complexity report of the latest patent year."""
-    return _latest_stored(spark, base_dir, pipeline.complexity_report, pipeline.get_analysis)
+    """The stored complexity report of each dimension's latest year, with labels."""
+    return _latest_reports(spark, base_dir, pipeline.complexity_report, pipeline.get_analysis,
+                           reports.label_analysis)
 
 
 # --- streaming -----------------------------------------------------------------------
