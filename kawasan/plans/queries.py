@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from kawasan.functions import address as fa
 from kawasan.functions import records as fr
 from kawasan.functions.geocode import parse_display_name as parse_name
-from kawasan.operators import coinvention, encode, filters, landings, publications, records, resolve, subjects, trends
+from kawasan.operators import (applications, coinvention, encode, filters, landings, publications, records,
+                               resolve, subjects, trends)
 from kawasan.plans import pipeline, reports
 from kawasan.session import materialize, scratch_dir
 from kawasan.sources import dictionaries, listings, registry, stage
@@ -120,6 +121,27 @@ def application_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
                                                _t(spark, base_dir, "trademark_hits"))
 
 
+def _hits(spark, base_dir):
+    return _t(spark, base_dir, "patent_hits"), _t(spark, base_dir, "trademark_hits")
+
+
+def protection_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Patents and trademarks per class under protection at each year's end."""
+    return applications.protection_stock(*_hits(spark, base_dir), _t(spark, base_dir, "encoder_nodes"))
+
+
+def applicant_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each class's applications of a year rest on few applicants."""
+    return applications.applicant_concentration(*_hits(spark, base_dir), _t(spark, base_dir, "registry_responses"),
+                                                _t(spark, base_dir, "encoder_nodes"))
+
+
+def dictionary_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys in landed data that no dictionary knows, with the records each concerns."""
+    return applications.dictionary_gaps(*_hits(spark, base_dir), _publications(spark, base_dir), *(
+        _t(spark, base_dir, name) for name in ("institutions", "departments", "postal_codes", "encoder_nodes")))
+
+
 def write_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Aggregated registry records of both dimensions written to stage folders."""
     recs = pipeline.aggregate_registry(_landed(spark, base_dir))
