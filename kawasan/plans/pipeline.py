@@ -307,6 +307,32 @@ def labelled_complexity_report(landed: Landed) -> DataFrame:
             .select("year", "level", "side", F.col("id").cast("int").alias("id"), "label", "value", "status"))
 
 
+def province_scoreboard(landed: Landed) -> DataFrame:
+    """Patents, trademarks and publications of each province and year side by
+    side, each with its share of the nation's located ones.
+
+    An application landed with several states counts once per province, and so
+    does a paper that an institution lists under several departments.
+    """
+    registered = resolve_registry_regions(aggregate_registry(landed), landed).where("city is not null")
+    papers = resolve.map_institution(
+        publications.aggregate_publication_records(publication_lines(landed)), landed.institutions)
+    place = ["year", "province"]
+    kinds = {registry.PATENT: "patents", registry.TRADEMARK: "trademarks", PUBLICATION: "publications"}
+    counts = (registered.select(*KEYS, "province", "application_id").distinct()
+              .groupBy(*KEYS, "province").agg(F.count("*").alias("n"))
+              .unionByName(papers.where("province is not null").drop("dept_id", "city").distinct()
+                           .groupBy(*place).agg(F.count("*").alias("n"))
+                           .withColumn("dimension", F.lit(PUBLICATION))))
+    board = counts.groupBy(*place).agg(*[
+        F.sum(F.when(F.col("dimension") == dimension, F.col("n")).otherwise(0)).alias(name)
+        for dimension, name in kinds.items()])
+    nation = Window.partitionBy("year")
+    shares = [F.try_divide(F.col(name), F.sum(name).over(nation)).alias(f"{name}_share")
+              for name in kinds.values()]
+    return board.select(*place, *kinds.values(), *shares)
+
+
 def complexity_report(facts: DataFrame) -> DataFrame:
     """Complexity report rows per (slice, level)."""
     pairs = materialize(

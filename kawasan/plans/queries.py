@@ -410,6 +410,11 @@ def resolve_registry_regions(spark: SparkSession, base_dir: str) -> DataFrame:
     return pipeline.resolve_registry_regions(pipeline.aggregate_registry(landed), landed)
 
 
+def province_scoreboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each province's patents, trademarks and publications of a year, with national shares."""
+    return pipeline.province_scoreboard(_landed(spark, base_dir))
+
+
 def resolution_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per slice and tier: how many kept registry records the tier mapped (or
     that failed every tier) and their share of the slice."""
