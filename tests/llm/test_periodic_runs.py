@@ -51,6 +51,13 @@ def test_runs_and_collapsed_texts_equal_a_plain_search(spark):
             assert row["a.b"] == 1
 
 
+def test_long_periods_are_followed_back_to_their_first_word(spark):
+    texts = [[f"before{i}" for i in range(lead)] + [f"word{i}" for i in range(130)] * 5 for lead in (3, 70, 150, 250)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = {row.doc_id: [tuple(run) for run in row.runs] for row in collapse_periodic_runs(docs).collect()}
+    assert found == {i: [(len(words) - 650, 650, 130)] for i, words in enumerate(texts)}
+
+
 def test_the_strongest_run_has_most_repetitions_and_comes_first(spark):
     runs = "array(struct(0L start, 8L length, 2L period), struct(9L start, 13L length, 3L period), struct(30L start, 26L length, 6L period))"
     row = spark.sql(f"select {runs} runs, slice({runs}, 1, 0) none").select(
