@@ -6,9 +6,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from kawasan.functions.fuzzy import (char_keys, mean_score, may_exceed, partial_ratio,
+from kawasan.functions.fuzzy import (char_keys, mean_score, mean_scores, may_exceed, partial_ratio,
                                      ratio, token_set_ratio, token_sort_ratio)
-from kawasan.operators.resolve import score_against_names
+from kawasan.operators.resolve import candidate_pairs, score_against_names
 
 
 def test_known_scores():
@@ -64,3 +64,23 @@ def test_names_cut_by_stray_characters_are_found(spark):
     texts = spark.createDataFrame([(text,)], "text string")
     names = spark.createDataFrame([(0, name)], "ord int, name string")
     assert [r.name for r in score_against_names(texts, names, 88.0).collect()] == [name]
+
+
+def test_pairs_scored_side_by_side_equal_pairs_scored_alone():
+    rng = random.Random(5)
+    sizes = [0, 1, 2, 5, 12, 30, 99, 100, 230]
+    left = ["".join(rng.choice("aab c.-é\0İ😀") for _ in range(rng.choice(sizes))) for _ in range(1500)] + [None, "a", "a"]
+    right = [a[rng.randint(0, 3):] + rng.choice(["", "a", " b"]) if rng.random() < 0.5 else rng.choice(left[:1500])
+             for a in left[:1500]] + ["a", None, "a"]
+    assert mean_scores(left, right).tolist() == [mean_score(a, b) for a, b in zip(left, right)]
+
+
+def test_candidates_are_the_pairs_that_pass_the_character_bound(spark):
+    rng = random.Random(3)
+    texts = spark.createDataFrame([(t,) for t in [*_words(rng, 300), "", None, "é😀a", "a" * 450]], "text string").distinct()
+    names = spark.createDataFrame([(n,) for n in [*_words(rng, 100), "", None, "a😀é", "a" * 440]], "name string").distinct()
+    for threshold in (88.0, 80.0):
+        bound = may_exceed(F.col("text"), F.col("name"), char_keys(F.col("text")), char_keys(F.col("name")), threshold)
+        want = {tuple(r) for r in texts.where("text != ''").crossJoin(names.where("name != ''")).where(bound).collect()} | {("", "")}
+        found = [tuple(r) for r in candidate_pairs(texts, names, threshold).collect()]
+        assert len(found) == len(set(found)) and set(found) == want
