@@ -84,3 +84,22 @@ def test_candidates_are_the_pairs_that_pass_the_character_bound(spark):
         want = {tuple(r) for r in texts.where("text != ''").crossJoin(names.where("name != ''")).where(bound).collect()} | {("", "")}
         found = [tuple(r) for r in candidate_pairs(texts, names, threshold).collect()]
         assert len(found) == len(set(found)) and set(found) == want
+
+
+def test_only_pairs_above_the_threshold_need_all_four_scores():
+    rng = random.Random(9)
+    left = [*_words(rng, 2000), "medan 20111", "kota medan", "a" * 120]
+    right = [a[rng.randint(0, 2):] + rng.choice(["", "n", " b"]) for a in left]
+    for a, b, score in zip(left, right, mean_scores(left, right, 88.0).tolist()):
+        assert score == mean_score(a, b) or (score == 0 and mean_score(a, b) <= 88), (a, b)
+    assert mean_scores(["medan"], ["bogor"], 88.0).tolist() == [0]
+
+
+def test_few_texts_are_still_spread_over_all_tasks(spark):
+    texts = spark.range(400).selectExpr("concat('bandung ', id) text")
+    names = spark.createDataFrame([(0, "bandung")], "ord int, name string")
+    pairs = candidate_pairs(texts, names, 80.0, partitions=8)
+    assert pairs.select(F.spark_partition_id()).distinct().count() == 8
+    above = score_against_names(texts, names, 88.0, only_above=True)
+    every = score_against_names(texts, names, 88.0).where("score > 88")
+    assert sorted(above.collect()) == sorted(every.collect()) != []
