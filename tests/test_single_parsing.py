@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from kawasan.functions.address import suffix_queries
+from kawasan.functions.address import clean_address, suffix_queries
+from kawasan.functions.records import trademark_address, trademark_classes
+from kawasan.operators.filters import drop_foreign_addresses
 from kawasan.operators.publications import publication_rows
+from kawasan.operators.records import filter_complete_records
 
 
 def splits(df) -> int:
     return df._jdf.queryExecution().optimizedPlan().toString().count("split(")
 
 
+def rewrites(df) -> int:
+    return df._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(")
+
+
 def test_an_address_is_split_once_for_all_its_queries(spark):
     addresses = spark.createDataFrame([(" Jl. Raya  1, Kota\tBogor ",), ("",), (" ",), (None,)], "address string")
     queries = addresses.select(suffix_queries(F.col("address")).alias("queries"))
@@ -27,3 +34,22 @@ def test_a_publication_line_is_split_once_for_all_its_fields(spark):
     row = rows.first()
     assert (row.title, row.publisher, row.year, row.type, row.citations) == ("Title", "Journal", 2019, "Article", "5")
     assert splits(rows) <= 8
+
+
+def test_addresses_are_cleaned_once_before_foreign_ones_are_dropped(spark):
+    addresses = spark.createDataFrame([(1, "Jl. Raya  1, Bogor"), (2, "Main St, Singapore"), (3, None)], "id int, address string")
+    cleaned = addresses.select("id", clean_address(F.col("address")).alias("address"))
+    kept = drop_foreign_addresses(cleaned)
+    assert rewrites(kept) == rewrites(cleaned)
+    assert [tuple(r) for r in kept.collect()] == [(1, "Jl. Raya 1, Bogor")]
+
+
+def test_records_are_built_once_before_incomplete_ones_are_dropped(spark):
+    hits = spark.createDataFrame([(1, "c1", "ID", "Jl. A\nBogor", "3"), (2, "c2", "ID", "", "3"), (3, "c3", "ID", "Jl. B", None)],
+                                 "hit_id int, certificate_id string, code string, street string, class string")
+    owner = F.array(F.struct(F.col("code").alias("country_code"), F.col("street").alias("tm_owner_address")))
+    built = hits.select("hit_id", "certificate_id", trademark_address(owner).alias("address"),
+                        trademark_classes(F.array(F.struct(F.col("class").alias("class_no")))).alias("classes"))
+    kept = filter_complete_records(built)
+    assert rewrites(kept) == rewrites(built)
+    assert [tuple(r) for r in kept.collect()] == [(1, "c1", "Jl. A, Bogor", ["3"])]
