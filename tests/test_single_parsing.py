@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
-from kawasan.functions.address import clean_address, suffix_queries
+from kawasan.functions.address import ADDRESS_REWRITES, clean_address, suffix_queries
 from kawasan.functions.records import trademark_address, trademark_classes
 from kawasan.operators.filters import drop_foreign_addresses
 from kawasan.operators.publications import publication_rows
@@ -53,3 +55,16 @@ def test_records_are_built_once_before_incomplete_ones_are_dropped(spark):
     kept = filter_complete_records(built)
     assert rewrites(kept) == rewrites(built)
     assert [tuple(r) for r in kept.collect()] == [(1, "c1", "Jl. A, Bogor", ["3"])]
+
+
+def test_tidy_addresses_skip_the_rewrites_and_no_other_does(spark):
+    pieces = ["Jl. Raya", "1", "40115", ",", ", ", " ", "  ", "\n", "\u00a0", "\x1c", "#", ";", "·", "(", ")", "tel", "Telp.", "hotel",
+              "u.p. Budi", "U. P.", "alamat surat", "Alamat Surat: PO Box 9", "perubahan alamat", "Bogor", "É"]
+    chosen = random.Random(7)
+    texts = [("".join(chosen.choices(pieces, k=chosen.randint(0, 6))),) for _ in range(4000)] + [(None,)]
+    address = F.col("address")
+    both = spark.createDataFrame(texts, "address string").select(
+        "address", clean_address(address).alias("cleaned"), clean_address(address, ADDRESS_REWRITES).alias("rewritten"))
+    assert both.where("not (cleaned <=> rewritten)").collect() == []
+    assert both.where("address = cleaned").count() > 100
+    assert "CASE WHEN RLIKE(address" in both._jdf.queryExecution().optimizedPlan().toString()
