@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kawasan.functions.address import ADDRESS_REWRITES, clean_address, suffix_queries
 from kawasan.functions.records import trademark_address, trademark_classes
 from kawasan.operators.filters import drop_foreign_addresses
-from kawasan.operators.publications import publication_rows
+from kawasan.operators.publications import publication_rows, publications_for_year
 from kawasan.operators.records import filter_complete_records
 
 
@@ -68,3 +68,11 @@ def test_tidy_addresses_skip_the_rewrites_and_no_other_does(spark):
     assert both.where("not (cleaned <=> rewritten)").collect() == []
     assert both.where("address = cleaned").count() > 100
     assert "CASE WHEN RLIKE(address" in both._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_lines_are_parsed_once_before_those_without_a_year_are_dropped(spark):
+    lines = spark.createDataFrame([(1, "raw_pub_7_8.csv", "Title\tJournal; 1; 2; 2019-03-01; Article\tQ1\t5"), (2, "raw_pub_7.csv", "Title\tJournal\tQ1\t5"),
+                                   (3, "raw_pub_7.csv", " "), (4, "raw_pub_7.csv", None)], "line_id int, file_name string, line string")
+    kept = publications_for_year(lines)
+    assert rewrites(kept) == rewrites(publication_rows(lines))
+    assert [(r.line_id, r.year) for r in kept.collect()] == [(1, 2019)]
