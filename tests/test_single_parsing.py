@@ -10,7 +10,7 @@ from kawasan.functions.address import ADDRESS_REWRITES, clean_address, suffix_qu
 from kawasan.functions.records import trademark_address, trademark_classes
 from kawasan.operators.filters import drop_foreign_addresses
 from kawasan.operators.publications import publication_rows, publications_for_year
-from kawasan.operators.records import filter_complete_records
+from kawasan.operators.records import aggregate_registry_records, filter_complete_records
 
 
 def splits(df) -> int:
@@ -76,3 +76,15 @@ def test_lines_are_parsed_once_before_those_without_a_year_are_dropped(spark):
     kept = publications_for_year(lines)
     assert rewrites(kept) == rewrites(publication_rows(lines))
     assert [(r.line_id, r.year) for r in kept.collect()] == [(1, 2019)]
+
+
+def test_hits_of_other_responses_are_left_out_before_records_are_built(spark):
+    hits = spark.createDataFrame(
+        [(1, 5, "a", "c", "s", "b", "e", [("ID", "Jl. A")], [("3",)]), (2, 6, "a", "c", "s", "b", "e", [("ID", "Jl. B")], [("3",)])],
+        "hit_id int, response_id int, id string, nomor_pendaftaran string, status_permohonan string, "
+        "tanggal_dimulai_perlindungan string, tanggal_berakhir_perlindungan string, "
+        "owner array<struct<country_code: string, tm_owner_address: string>>, t_class array<struct<class_no: string>>")
+    records = aggregate_registry_records(hits, spark.createDataFrame([(5, "M002016")], "response_id int, keyword string"), "trd")
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") > plan.rindex("Generate")
+    assert [(r.year, r.address) for r in records.collect()] == [(2016, "Jl. A")]
