@@ -11,6 +11,7 @@ from kawasan.functions.records import trademark_address, trademark_classes
 from kawasan.operators.filters import drop_foreign_addresses
 from kawasan.operators.publications import publication_rows, publications_for_year
 from kawasan.operators.records import aggregate_registry_records, filter_complete_records
+from kawasan.operators.resolve import geocode_query_answers
 
 
 def splits(df) -> int:
@@ -88,3 +89,19 @@ def test_hits_of_other_responses_are_left_out_before_records_are_built(spark):
     plan = records._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") > plan.rindex("Generate")
     assert [(r.year, r.address) for r in records.collect()] == [(2016, "Jl. A")]
+
+
+def test_stored_answers_are_read_and_parsed_once(spark):
+    def hit(query, rank, name):
+        return query, rank, name, "-6.5", "106.8", "city"
+
+    hits = spark.createDataFrame(
+        [hit("a", 0, "Pos, 99999, Indonesia"), hit("a", 1, "Kota A, Jawa, Indonesia"),
+         hit("b", 0, "Kota B, Jawa, Indonesia"), hit("b", 1, "Pos, 99999, Indonesia"),
+         hit("c", 0, "Desa, Kota C, Jawa, 40115, Indonesia"), hit(None, 0, "Kota D, Jawa, Indonesia")],
+        "query string, hit_rank int, display_name string, lat string, lon string, type string")
+    codes = spark.createDataFrame([(0, "Bandung", "Jawa Barat", ["40115"])], "ord int, city string, province string, postal_codes array<string>")
+    answers = geocode_query_answers(hits, codes)
+    assert splits(answers) == 2
+    assert {r.query: (r["first"].kind, r["first"].postal_city, r["first"].geo_city) for r in answers.collect()} == {
+        "b": ("named", None, "Kota B"), "c": ("postal", "Bandung", None)}
