@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kawasan.functions.address import (ADDRESS_REWRITES, FOREIGN_TERMS, clean_address,
                                        extract_postal_code, suffix_queries, tail_segments)
+from kawasan.functions.text import strip, tokens
 from kawasan.operators.filters import drop_blank_addresses, drop_foreign_addresses
 
 # Address as landed, and as it should read once cleaned.
@@ -90,3 +91,11 @@ def test_suffix_queries_longest_first(spark):
                       "five six", "six"]
     assert got[1] == ["a b", "b"]
     assert got[2] == [] and got[3] == []
+
+
+def test_white_space_is_what_python_strips(spark):
+    points = [chr(p) for p in range(0x3100)]
+    odd = [p for p in points if p.isspace()]
+    assert _column_values(spark, [f"{p}a{p}b{p}" for p in points], strip) == [f"{p}a{p}b{p}".strip() for p in points]
+    assert _column_values(spark, [f"{p}a{p}b" for p in odd], tokens) == [["a", "b"]] * len(odd)
+    assert _column_values(spark, ["".join(points[33:])], tokens) == ["".join(points[33:]).split()]

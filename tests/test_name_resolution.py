@@ -42,6 +42,12 @@ def test_city_names_equal_scoring_every_segment_with_every_name(spark, sf_small,
     assert got == want and sum(v is not None for v in want.values()) > 5
 
 
+def test_addresses_are_split_once_for_all_steps_of_name_matching(spark, sf_small):
+    table = spark.createDataFrame([(a,) for a in ADDRESSES], "address string")
+    found = pipeline.resolve.city_name_matches(table, read_table(spark, sf_small, "region_names"))
+    assert "split(" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_geocoded_names_equal_scoring_every_region(spark, sf_small, regions):
     pairs = {(r.city, r.province) for r in regions[::25]} | {
         ("Bandungg", "Jawa Barat"), ("bandung", "jawa bara"), ("", ""), ("Nowhere", "Jawa Barat")}
