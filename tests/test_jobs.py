@@ -63,6 +63,17 @@ def test_count_report_matches_sums_over_facts(facts):
         {(k[0], k[1]) for k in national}
 
 
+def test_both_reports_start_from_facts_that_are_summed_once(spark, landed, tmp_path, monkeypatch):
+    seen = []
+    for name in ("count_report", "complexity_report"):
+        report = getattr(pipeline, name)
+        monkeypatch.setattr(pipeline, name, lambda facts, report=report: seen.append(facts) or report(facts))
+    pipeline.run_slices(landed, str(tmp_path / "count"), str(tmp_path / "complexity"))
+    assert len(seen) == 2
+    for facts in seen:
+        assert facts.count() == facts.drop("weight").distinct().count() > 0
+
+
 def test_run_slices_replaces_only_the_requested_slice(spark, landed, tmp_path):
     counts, complexity = str(tmp_path / "count"), str(tmp_path / "complexity")
     pipeline.run_slices(landed, counts, complexity)
