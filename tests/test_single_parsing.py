@@ -79,6 +79,15 @@ def test_lines_are_parsed_once_before_those_without_a_year_are_dropped(spark):
     assert [(r.line_id, r.year) for r in kept.collect()] == [(1, 2019)]
 
 
+def test_lines_of_other_years_are_left_out_before_they_are_parsed(spark):
+    lines = spark.createDataFrame([(i, "raw_pub_7.csv", f"Title\tJournal; 1; 2; {date}; Article\tQ1\t5") for i, date in enumerate(
+        ["2019-03-01", "2018-03-01", "20amp;19-01", "+02019-1", "2020-2019", "-2019-1"])], "line_id int, file_name string, line string")
+    kept = publications_for_year(lines, [2019])
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Contains(line") > plan.rindex("Generate")
+    assert sorted(r.line_id for r in kept.collect()) == [0, 2, 3]
+
+
 def test_hits_of_other_responses_are_left_out_before_records_are_built(spark):
     hits = spark.createDataFrame(
         [(1, 5, "a", "c", "s", "b", "e", [("ID", "Jl. A")], [("3",)]), (2, 6, "a", "c", "s", "b", "e", [("ID", "Jl. B")], [("3",)])],
